@@ -144,10 +144,13 @@ def score(posts: DataFrame, models: CityModels, key: list[str], carry: list[str]
 
 def top_terms_per_class(models: CityModels, train_posts: DataFrame, k: int = 10,
                         num_features: int = ff.NUM_FEATURES) -> DataFrame:
-    """The ``k`` buckets of highest log_theta per city and label (ties by
-    lower bucket), with the distinct training terms hashed into each."""
+    """The ``k`` buckets of highest log_theta per city and label (ties, to 9
+    decimals, by lower bucket), with the distinct training terms hashed into
+    each."""
     theta = log_theta(models)
-    order = Window.partitionBy("city", "label").orderBy(F.col("log_theta").desc(), F.col("bucket"))
+    # Sums of the same values in another order differ in the last bits, so
+    # values equal to 9 decimals count as a tie (broken by the bucket).
+    order = Window.partitionBy("city", "label").orderBy(F.round("log_theta", 9).desc(), F.col("bucket"))
     top = (theta.withColumn("rank", F.row_number().over(order).cast("int"))
            .where(F.col("rank") <= k))
     terms = (train_posts.select("city", F.explode("terms").alias("term")).distinct()
