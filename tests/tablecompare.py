@@ -53,9 +53,30 @@ def duck_rows(con, sql, columns):
     return Counter(tuple(norm(r[i]) for i in idx) for r in rel.fetchall())
 
 
-def diff(df, con, sql, columns=None, show: int = 5):
+def _close(x, y, tol: float = 1e-6) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(u, v, tol) for u, v in zip(x, y))
+    return x == y
+
+
+def diff(df, con, sql, columns=None):
+    """Rows only in Spark, rows only in DuckDB, and both row counts.
+
+    Doubles are compared to 6 decimals, and rows left over after that are
+    paired again with a relative tolerance of 1e-6 (sums in another order
+    can round to a different sixth decimal)."""
     columns = columns or df.columns
     a, b = spark_rows(df, columns), duck_rows(con, sql, columns)
-    only_spark = a - b
-    only_duck = b - a
-    return only_spark, only_duck, sum(a.values()), sum(b.values())
+    only_spark, only_duck = a - b, b - a
+    rest = list(only_duck.elements())
+    unmatched = Counter()
+    for row in only_spark.elements():
+        for i, other in enumerate(rest):
+            if _close(row, other):
+                rest.pop(i)
+                break
+        else:
+            unmatched[row] += 1
+    return unmatched, Counter(rest), sum(a.values()), sum(b.values())
