@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Number of hash buckets of the term-frequency vectors.
@@ -64,17 +64,35 @@ def bucket(term: Column | str, num_features: int = NUM_FEATURES) -> Column:
     return F.pmod(F.hash(_col(term)), F.lit(num_features)).cast("int")
 
 
+TF_TYPE = "array<struct<bucket:int,tf:bigint>>"
+
+
 def term_frequencies(terms: Column | str, num_features: int = NUM_FEATURES) -> Column:
-    """Per-post bucket counts as ``array<struct<bucket:int, tf:bigint>>``.
+    """Per-post bucket counts as ``array<struct<bucket:int, tf:bigint>>``,
+    sorted by bucket.
 
-    Counting inside the row (no explode and no shuffle) keeps the work
-    local to the post's partition; arrays are sorted by bucket.
+    Counting happens inside the row, so featurizing needs no explode and no
+    shuffle. One ``aggregate`` pass over the sorted bucket ids extends the
+    current run or starts a new one; the sorted array is its only input, so
+    it is computed once per post, and the work is linear in the terms.
     """
-    buckets = F.transform(_col(terms), lambda t: bucket(t, num_features))
-    distinct = F.array_sort(F.array_distinct(buckets))
-    return F.transform(
-        distinct,
-        lambda b: F.struct(
-            b.alias("bucket"),
-            F.size(F.filter(buckets, lambda x: x == b)).cast("bigint").alias("tf")),
-    )
+    ids = F.array_sort(F.transform(_col(terms), lambda t: bucket(t, num_features)))
+    empty = F.array().cast(TF_TYPE)
+    start = F.struct(empty.alias("runs"), F.lit(None).cast("int").alias("cur"), F.lit(0).cast("bigint").alias("cnt"))
+
+    def closed(acc):
+        return F.when(acc["cnt"] > 0, F.array_append(acc["runs"], F.struct(
+            acc["cur"].alias("bucket"), acc["cnt"].alias("tf")))).otherwise(acc["runs"])
+
+    def step(acc, b):
+        return F.when(acc["cur"] == b, F.struct(acc["runs"].alias("runs"), acc["cur"].alias("cur"),
+                                                (acc["cnt"] + 1).alias("cnt"))) \
+                .otherwise(F.struct(closed(acc).alias("runs"), b.alias("cur"), F.lit(1).cast("bigint").alias("cnt")))
+
+    return F.aggregate(ids, start, step, closed)
+
+
+def with_term_frequencies(df: DataFrame, terms: str = "terms", out: str = "tf",
+                          num_features: int = NUM_FEATURES) -> DataFrame:
+    """Add ``out`` = ``term_frequencies(terms)``."""
+    return df.withColumn(out, term_frequencies(F.col(terms), num_features))

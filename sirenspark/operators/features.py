@@ -28,7 +28,7 @@ def featurize(posts: DataFrame, sentence_col: str = "sentence",
             .withColumn("cleaned", tx.clean_text(F.col(sentence_col), emoji=True))
             .withColumn("tokens", ff.tokenize("cleaned"))
             .withColumn("terms", ff.remove_stop_words("tokens"))
-            .withColumn("tf", ff.term_frequencies("terms", num_features)))
+            .transform(lambda d: ff.with_term_frequencies(d, "terms", "tf", num_features)))
 
 
 def term_buckets(posts: DataFrame, key: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ KEY = ["file_name", "line_no"]
 def posts(spark, rows):
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, city string, label string, "
                                      "split string, terms array<string>")
-    return df.withColumn("tf", ff.term_frequencies("terms"))
+    return ff.with_term_frequencies(df)
 
 
 def test_round_trip_and_replacing_one_city(spark, tmp_path):

@@ -22,7 +22,7 @@ def tiny_posts(spark):
     data = [("t.csv", i + 1, "X", label, "train", terms) for i, (label, terms) in enumerate(rows)]
     df = spark.createDataFrame(data, "file_name string, line_no bigint, city string, label string, "
                                      "split string, terms array<string>")
-    return df.withColumn("tf", ff.term_frequencies("terms"))
+    return ff.with_term_frequencies(df)
 
 
 def test_tiny_corpus_model_and_scores(spark):
@@ -37,7 +37,7 @@ def test_tiny_corpus_model_and_scores(spark):
     queries = spark.createDataFrame(
         [("q.csv", 1, "X", ["fire"]), ("q.csv", 2, "X", ["bump"]), ("q.csv", 3, "X", [])],
         "file_name string, line_no bigint, city string, terms array<string>",
-    ).withColumn("tf", ff.term_frequencies("terms"))
+    ).transform(ff.with_term_frequencies)
     per_class = (naive_bayes.score(queries, models, KEY, carry=[])
                  .select("line_no", "prediction", "probability", "score", "margin").collect())
     got = {r.line_no: r for r in per_class}
@@ -56,7 +56,7 @@ def test_city_without_model_is_not_scored(spark):
     models = naive_bayes.fit(posts, KEY)
     q = spark.createDataFrame([("q.csv", 1, "Y", ["fire"])],
                               "file_name string, line_no bigint, city string, terms array<string>")
-    q = q.withColumn("tf", ff.term_frequencies("terms"))
+    q = ff.with_term_frequencies(q)
     assert naive_bayes.score(q, models, KEY, carry=[]).count() == 0
 
 

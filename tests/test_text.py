@@ -104,10 +104,12 @@ def test_bucket_matches_legacy_hash(spark):
 
 
 def test_term_frequencies_counts_repeats(spark):
-    df = spark.createDataFrame([(["fire", "fire", "smoke"],), ([],)], "terms array<string>")
-    rows = df.select(ff.term_frequencies("terms").alias("tf")).collect()
-    assert [(s.bucket, s.tf) for s in rows[0].tf] == [(5191, 2), (5198, 1)]
-    assert rows[1].tf == []
+    df = spark.createDataFrame([(0, ["fire", "smoke", "fire"]), (1, []), (2, ["fire"] * 3000 + ["smoke"])],
+                               "i int, terms array<string>")
+    rows = {r.i: [(s.bucket, s.tf) for s in r.tf] for r in ff.with_term_frequencies(df).collect()}
+    assert rows[0] == [(5191, 2), (5198, 1)]
+    assert rows[1] == []
+    assert rows[2] == [(5191, 3000), (5198, 1)]
 
 
 def test_split_is_stable_and_about_70_30(spark):
