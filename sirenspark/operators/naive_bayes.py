@@ -31,6 +31,11 @@ from sirenspark.operators import features
 
 SMOOTHING = 1.0
 
+# The weights are broadcast into scoring joins only up to this many rows
+# (about 30 bytes each); a larger model is joined by a shuffle on
+# (city, bucket, class), which adaptive execution splits if one is hot.
+MAX_BROADCAST_WEIGHT_ROWS = 2_000_000
+
 
 @dataclass
 class CityModels:
@@ -39,10 +44,17 @@ class CityModels:
     classes: DataFrame
     idf: DataFrame
     weights: DataFrame
+    _weight_rows: int | None = None
 
     def cities(self) -> DataFrame:
         return self.classes.select("city").distinct()
 
+    def weight_rows(self) -> int:
+        """Row count of the weights table (counted once)."""
+        if self._weight_rows is None:
+            self._weight_rows = self.weights.count()
+        return self._weight_rows
+
 
 def fit_classes(train_posts: DataFrame, weights: DataFrame,
                 num_features: int = ff.NUM_FEATURES, smoothing: float = SMOOTHING) -> DataFrame:
@@ -114,19 +126,21 @@ def score(posts: DataFrame, models: CityModels, key: list[str], carry: list[str]
     lnw = (models.weights
            .join(F.broadcast(models.classes.select("city", "label", "class_index")), ["city", "label"])
            .select("city", "bucket", "class_index", F.log1p("weight").alias("_lnw")))
-    x = features.tfidf(posts.select(*key, "city", "tf"), models.idf, key).where(F.col("x") > 0)
+    if models.weight_rows() <= MAX_BROADCAST_WEIGHT_ROWS:
+        lnw = F.broadcast(lnw)
+    x = (features.tfidf(posts.select(*key, "city", "tf", *carry), models.idf, key + carry)
+         .where(F.col("x") > 0))
     term_rows = (x.join(classes, "city")
                  .join(lnw, ["city", "bucket", "class_index"], "left")
-                 .select(*key, "city", "class_index",
-                         (F.col("x") * (F.coalesce("_lnw", F.lit(0.0)) - F.col("log_norm"))).alias("_v"),
-                         *[F.lit(None).alias(c) for c in carry]))
-    prior_rows = (posts.select(*key, "city", *carry).join(classes, "city")
-                  .select(*key, "city", "class_index", F.col("log_prior").alias("_v"), *carry))
+                 .select(*key, *carry, "city", "class_index",
+                         (F.col("x") * (F.coalesce("_lnw", F.lit(0.0)) - F.col("log_norm"))).alias("_v")))
+    prior_rows = (posts.select(*key, *carry, "city").join(classes, "city")
+                  .select(*key, *carry, "city", "class_index", F.col("log_prior").alias("_v")))
+    # carry columns depend on the key only, so grouping by them adds no groups
     per_class = (prior_rows.unionByName(term_rows)
                  .repartition(*key)
-                 .groupBy(*key, "city", "class_index")
-                 .agg(F.sum("_v").alias("score"),
-                      *[F.first(c, ignorenulls=True).alias(c) for c in carry])
+                 .groupBy(*key, *carry, "city", "class_index")
+                 .agg(F.sum("_v").alias("score"))
                  .join(classes.select("city", "class_index", "predicted"), ["city", "class_index"]))
     best_first = Window.partitionBy(*key).orderBy(F.col("score").desc(), F.col("class_index"))
     whole = Window.partitionBy(*key)

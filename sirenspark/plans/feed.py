@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sirenspark import session as ss
 from sirenspark.functions import text as tx
 from sirenspark.operators import dims, ingest, reports, status_filters as sf
+from sirenspark.plans import shared
 from sirenspark.sources import sinks
 from sirenspark.sources import statuses as st
 from sirenspark.sources import tables as tb
@@ -123,10 +124,16 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The producer's published rows (internal columns included)."""
-    return ingest.ingest_live_statuses(
-        _t(spark, data_dir, tb.STATUSES), _t(spark, data_dir, tb.CAPTURE_RUNS),
-        _t(spark, data_dir, tb.CITY_TOPICS), _t(spark, data_dir, tb.PLACES))
+    """The producer's published rows (internal columns included), written
+    once per session: numbering reads the passing deliveries twice (slice
+    counts and rows), and several reports read the result."""
+    def build() -> DataFrame:
+        passing = ss.materialize(ingest.passing_deliveries(
+            _t(spark, data_dir, tb.STATUSES), _t(spark, data_dir, tb.CAPTURE_RUNS),
+            _t(spark, data_dir, tb.CITY_TOPICS), _t(spark, data_dir, tb.PLACES)), "passing-deliveries")
+        return ingest.as_messages(ingest.number_deliveries(passing))
+
+    return shared.materialized(spark, data_dir, "ingested", build)
 
 
 def ingest_live_statuses(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -135,7 +142,7 @@ def ingest_live_statuses(spark: SparkSession, data_dir: str, out_dir: str | None
     its topic, append the lines to a text archive and the raw passing
     statuses to a JSON Lines archive. Returns the published rows."""
     out_dir = out_dir or ss.new_work_path(spark, "ingest")
-    rows = ss.materialize(ingested(spark, data_dir), "ingested")
+    rows = ingested(spark, data_dir)
     sinks.publish_messages(rows, f"{out_dir}/messages", fmt=fmt)
     sinks.append_text_archive(rows, "value", f"{out_dir}/records")
     sinks.append_json_lines(rows, "payload", f"{out_dir}/statuses")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sirenspark import session as ss
 from sirenspark.operators import evaluation, features, naive_bayes, records
 from sirenspark.operators.naive_bayes import CityModels
+from sirenspark.plans import shared
 from sirenspark.sources import model_store
 from sirenspark.sources import tables as tb
 
@@ -33,12 +34,11 @@ class Trained:
     version: int
 
 
-_POSTS: dict[tuple, DataFrame] = {}
 _TRAINED: dict[tuple, Trained] = {}
 
 
 def _memo_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, ss.checkpoint_root(spark), data_dir.rstrip("/"))
+    return shared.session_key(spark, data_dir)
 
 
 def default_model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -52,13 +52,12 @@ def labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Written once to the work folder (cutting the lineage back to the raw
     lines) and reused by every later job of the session."""
-    key = _memo_key(spark, data_dir)
-    if key not in _POSTS:
+    def build() -> DataFrame:
         lines = tb.read_table(spark, data_dir, tb.LABELLED_LINES)
         city_topics = tb.read_table(spark, data_dir, tb.CITY_TOPICS)
-        posts = features.featurize(records.training_posts(lines, city_topics))
-        _POSTS[key] = ss.materialize(posts, "labelled-posts")
-    return _POSTS[key]
+        return features.featurize(records.training_posts(lines, city_topics))
+
+    return shared.materialized(spark, data_dir, "labelled-posts", build)
 
 
 def train(spark: SparkSession, data_dir: str, model_dir: str | None = None,
