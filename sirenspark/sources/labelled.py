@@ -8,10 +8,30 @@ replayer decodes ISO-8859-1 (every byte is one character).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenspark.functions import ids
+from sirenspark.operators import ordering
+
+
+def read_line_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Read text files as ``(file_name, line_no, line)`` with the raw bytes.
+
+    The text source splits large files across tasks and keeps each line's
+    bytes as they are (no decoding), so both readings (UTF-8 and
+    ISO-8859-1) stay possible. Line numbers follow the position in the file:
+    block start, then the position within the block's task; the numbering is
+    done per (file, block) slice, so a large file is not numbered in one
+    task.
+    """
+    raw = (spark.read.option("pathGlobFilter", pattern).text(path)
+           .select(F.col("_metadata.file_name").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_pos"),
+                   F.col("value").cast("binary").alias("line")))
+    numbered = ordering.number_rows(raw, ["file_name"], ["_block", "_pos"], F.col("_block"), out="line_no")
+    return numbered.select("file_name", "line_no", "line")
 
 
 def csv_lines(lines: DataFrame) -> DataFrame:

@@ -62,6 +62,16 @@ PARSED_COLUMNS = ["run_id", "received_at", "status_id", "created_at", "lang", "t
                   "full_text", "user_id", "user_location", "lon", "lat", "hashtags"]
 
 
+def read_payload_files(spark, path: str, run_id: int | None = None) -> DataFrame:
+    """Status payloads archived as JSON Lines, one payload per row, with the
+    file's modification time as the delivery time. Parse them with
+    ``parse_status_payloads``."""
+    return (spark.read.text(path)
+            .select(F.lit(run_id).cast("bigint").alias("run_id"),
+                    F.col("_metadata.file_modification_time").alias("received_at"),
+                    F.col("value").alias("payload")))
+
+
 def parse_payload(payload: Column | str) -> Column:
     """The payload as a struct of STATUS_SCHEMA (null for an empty one)."""
     c = F.col(payload) if isinstance(payload, str) else payload
