@@ -49,9 +49,11 @@ def is_stop_word(term: Column | str) -> Column:
 
 
 def remove_stop_words(tokens: Column | str) -> Column:
-    """Drop stop words from a token array, keeping order and repeats."""
-    stop = F.array(*[F.lit(w) for w in english_stop_words()])
-    return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, F.lower(t)))
+    """Drop stop words from a token array, keeping order and repeats.
+
+    The membership test is an IN list, which the optimizer turns into a
+    hash-set lookup (InSet) instead of a scan of the 181 words per token."""
+    return F.filter(_col(tokens), lambda t: ~is_stop_word(t))
 
 
 def bucket(term: Column | str, num_features: int = NUM_FEATURES) -> Column:

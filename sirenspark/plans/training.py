@@ -96,9 +96,13 @@ def trained_models(spark: SparkSession, data_dir: str) -> Trained:
 
 
 def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled post (both splits) scored by its city's model."""
+    """Every labelled post (both splits) scored by its city's model.
+
+    Written once per model version: the evaluation reports all read it."""
     t = trained_models(spark, data_dir)
-    return naive_bayes.score(t.posts, t.models, POST_KEY, carry=["split", "label"])
+    return shared.materialized(
+        spark, data_dir, f"scored-posts-{t.version}",
+        lambda: naive_bayes.score(t.posts, t.models, POST_KEY, carry=["split", "label"]))
 
 
 # ---- jobs, one per report -------------------------------------------------

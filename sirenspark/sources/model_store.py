@@ -35,7 +35,10 @@ def save_models(models: CityModels, model_dir: str, version: int | None = None,
     version = version or new_version()
     tables = {"classes": models.classes, "idf": models.idf, "weights": models.weights, **(extra or {})}
     for name, df in tables.items():
+        # one file per city partition: a model table is at most labels x
+        # buckets rows per city
         (df.withColumn("version", F.lit(version).cast("bigint"))
+         .repartition("city")
          .write.mode("append").partitionBy("version", "city").parquet(f"{model_dir}/{name}"))
     (models.classes.select("city").distinct()
      .withColumn("version", F.lit(version).cast("bigint"))
