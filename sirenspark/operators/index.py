@@ -10,7 +10,7 @@ message never changes the result, in batch or in any micro-batch split.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenspark.functions import ids
@@ -137,3 +137,14 @@ def merge_into_index(index: DataFrame, documents: DataFrame) -> DataFrame:
 def incident_counts(index: DataFrame) -> DataFrame:
     """Documents per (location, content); a null content is its own group."""
     return index.groupBy("location", "content").agg(F.count(F.lit(1)).alias("n_docs"))
+
+
+def daily_class_share(scored: DataFrame, ts_col: str = "received_at") -> DataFrame:
+    """Per city, UTC day and predicted class: posts and their share of the
+    city's posts that day. Counts are a partial + final aggregate; the share
+    divides by a per-(city, day) total over at most one row per class."""
+    # the UTC day whatever the session time zone
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("int"))
+    counts = scored.groupBy("city", day.alias("day"), "predicted").agg(F.count(F.lit(1)).alias("n_posts"))
+    per_day = Window.partitionBy("city", "day")
+    return counts.withColumn("share", F.col("n_posts") / F.sum("n_posts").over(per_day))

@@ -143,3 +143,13 @@ def rejected_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
         records.training_rejects(lines, city_topics),
         st.quarantine_bad_payloads(_t(spark, data_dir, tb.STATUSES)),
         message_rejects)
+
+
+def daily_incident_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each predicted incident class among a city's published live
+    posts per UTC day, to watch a model's output drift between retrainings."""
+    models = training.trained_models(spark, data_dir).models
+    rows = (feed.ingested(spark, data_dir)
+            .withColumn("sentence", records.sentence_of(F.col("value").cast("string"))))
+    scored = ix.classify(rows, models, ["run_id", "number"], carry=["received_at"])
+    return ix.daily_class_share(scored)

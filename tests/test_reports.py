@@ -149,3 +149,20 @@ def test_rejected_inputs_report_counts(spark, data_dir):
     for reason, n in want_msg.items():
         assert got[("messages", reason)] == n
     assert all(n >= 1 for n in got.values())
+
+
+def test_daily_incident_share_equals_per_post_predictions(spark, data_dir):
+    from sirenspark.operators import index as ix
+    from sirenspark.operators import records as rec
+
+    models = training.trained_models(spark, data_dir).models
+    rows = feed.ingested(spark, data_dir).withColumn("sentence", rec.sentence_of(F.col("value").cast("string")))
+    per_post = ix.classify(rows, models, ["run_id", "number"], carry=["received_at"]).collect()
+    counts = Counter((r.city, r.received_at.date(), r.predicted) for r in per_post)
+    totals = Counter()
+    for (city, day, _), n in counts.items():
+        totals[(city, day)] += n
+    got = messages.daily_incident_share(spark, data_dir).collect()
+    assert {(r.city, r.day, r.predicted): r.n_posts for r in got} == dict(counts)
+    for r in got:
+        assert r.share == pytest.approx(r.n_posts / totals[(r.city, r.day)])
