@@ -34,8 +34,8 @@ def tokenize(c: Column | str) -> Column:
 def english_stop_words() -> tuple[str, ...]:
     """Spark ML's default English stop list (181 words).
 
-    Read from ``StopWordsRemover`` so the list always equals the one the
-    saved models used; it includes 'no' and 'not'.
+    Read from ``StopWordsRemover`` so the list equals Spark ML's default; it
+    includes 'no' and 'not'.
     """
     from pyspark.ml.feature import StopWordsRemover
 
@@ -61,7 +61,8 @@ def bucket(term: Column | str, num_features: int = NUM_FEATURES) -> Column:
     bytes, made non-negative modulo ``num_features``.
 
     Spark SQL's ``hash`` is the legacy variant that hashes each trailing
-    byte as its own block, which is what the saved models used.
+    byte as its own block (as the RDD-based ``HashingTF`` did), which keeps
+    bucket numbers stable across model versions.
     """
     return F.pmod(F.hash(_col(term)), F.lit(num_features)).cast("int")
 
