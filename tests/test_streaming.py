@@ -85,3 +85,53 @@ def test_ingest_stream_equals_batch_except_number(spark, sf_small):
     # numbers are unique per run and follow (received_at, status id)
     joined = got.select("run_id", "status_id", "number").collect()
     assert len({(r.run_id, r.number) for r in joined}) == len(joined)
+
+
+def test_reload_picks_up_a_retrained_city_model(spark, tmp_path):
+    # made-up posts: city A first learns 'smoke' as fire, then as crash
+    from sirenspark.functions import features as ff
+    from sirenspark.operators import naive_bayes
+    from sirenspark.sources import model_store
+
+    def fit(label_of_smoke):
+        rows = [("t.csv", i, "A", label_of_smoke, "train", ["smoke"]) for i in range(8)] + \
+               [("t.csv", 100 + i, "A", "NO", "train", ["calm"]) for i in range(6)]
+        df = spark.createDataFrame(rows, "file_name string, line_no bigint, city string, label string, "
+                                         "split string, terms array<string>")
+        return naive_bayes.fit(ff.with_term_frequencies(df), ["file_name", "line_no"])
+
+    model_dir, out = str(tmp_path / "models"), str(tmp_path / "out")
+    model_store.save_models(fit("fire"), model_dir, version=1)
+    writer = classify.IndexBatchWriter(model_dir, out, reload=True)
+
+    def batch(offset, ts):
+        return spark.createDataFrame(
+            [("A4C", 0, offset, ts, 0, b"A", f"{offset};smoke seen {offset};NO".encode())],
+            "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, "
+            "key binary, value binary")
+
+    import datetime as dt
+    writer(batch(1, dt.datetime(2026, 3, 1, 0, 0)), 0)
+    model_store.save_models(fit("crash"), model_dir, version=2)
+    writer(batch(2, dt.datetime(2026, 3, 1, 0, 1)), 1)
+    changes = {r.batch_id: (r.content, r.model_version)
+               for r in spark.read.parquet(classify.changes_path(out)).collect()}
+    assert changes == {0: ("fire", 1), 1: ("crash", 2)}
+
+
+def test_replay_stream_publishes_each_file_once(spark, sf_small, tmp_path):
+    lines = tb.read_table(spark, sf_small, tb.LABELLED_LINES)
+    topics = tb.read_table(spark, sf_small, tb.CITY_TOPICS)
+    landing, out, published = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "topics")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    publish = {"fmt": "parquet", "target": published}
+    for chunk in (names[: len(names) // 2], names[len(names) // 2:]):
+        for n in chunk:
+            lines.where(F.col("file_name") == n).coalesce(1).write.mode("append").parquet(landing)
+        s = producer.file_stream(spark, landing, producer.LINE_SCHEMA, max_files_per_trigger=3)
+        producer.start_replay_stream(spark, s, topics, out, available_now=True, publish=publish).awaitTermination()
+    from sirenspark.operators import replay
+
+    want = sorted(map(tuple, replay.replay_labelled_files(lines, topics).select("topic", "key", "value").collect()))
+    got = sorted(map(tuple, spark.read.parquet(published).select("topic", "key", "value").collect()))
+    assert got == want
