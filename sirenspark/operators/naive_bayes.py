@@ -36,6 +36,10 @@ SMOOTHING = 1.0
 # (city, bucket, class), which adaptive execution splits if one is hot.
 MAX_BROADCAST_WEIGHT_ROWS = 2_000_000
 
+# The class table (cities x labels) is broadcast up to this many rows; labels
+# are free text, so dirty data could in principle make it large.
+MAX_BROADCAST_CLASS_ROWS = 200_000
+
 
 @dataclass
 class CityModels:
@@ -45,6 +49,7 @@ class CityModels:
     idf: DataFrame
     weights: DataFrame
     _weight_rows: int | None = None
+    _class_rows: int | None = None
 
     def cities(self) -> DataFrame:
         return self.classes.select("city").distinct()
@@ -55,6 +60,12 @@ class CityModels:
             self._weight_rows = self.weights.count()
         return self._weight_rows
 
+    def class_rows(self) -> int:
+        """Row count of the class table (counted once)."""
+        if self._class_rows is None:
+            self._class_rows = self.classes.count()
+        return self._class_rows
+
 
 def fit_classes(train_posts: DataFrame, weights: DataFrame,
                 num_features: int = ff.NUM_FEATURES, smoothing: float = SMOOTHING) -> DataFrame:
@@ -116,15 +127,21 @@ def score(posts: DataFrame, models: CityModels, key: list[str], carry: list[str]
     without a model are dropped; a post without terms scores its priors.
 
     Plan: every post meets its city's K classes by a broadcast join (the
-    class table is cities x labels); its tf-idf rows meet the sparse weights
-    on (city, bucket, class). All rows are then partitioned once by the post
+    class table is cities x labels, broadcast after a row-count check); its
+    tf-idf rows meet the sparse weights on (city, bucket, class), broadcast
+    after the same kind of check, else joined by a shuffle. All rows are then partitioned once by the post
     key, which serves both the per-(post, class) sum and the per-post pick
     of the best class: one shuffle, on a unique key, so no skew.
     """
-    classes = F.broadcast(models.classes.select(
+    small = models.class_rows() <= MAX_BROADCAST_CLASS_ROWS
+
+    def dim(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    classes = dim(models.classes.select(
         "city", "class_index", F.col("label").alias("predicted"), "log_prior", "log_norm"))
     lnw = (models.weights
-           .join(F.broadcast(models.classes.select("city", "label", "class_index")), ["city", "label"])
+           .join(dim(models.classes.select("city", "label", "class_index")), ["city", "label"])
            .select("city", "bucket", "class_index", F.log1p("weight").alias("_lnw")))
     if models.weight_rows() <= MAX_BROADCAST_WEIGHT_ROWS:
         lnw = F.broadcast(lnw)
