@@ -7,7 +7,7 @@ so they are broadcast into joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenspark.functions import ids
@@ -41,7 +41,7 @@ def city_boxes(places: DataFrame) -> DataFrame:
         corner(2, 0).alias("east"), corner(2, 1).alias("north"))
 
 
-def in_box(lon, lat) -> "F.Column":
+def in_box(lon: Column, lat: Column) -> Column:
     """Point inside the box, edges included; false for any null."""
     inside = (lon.isNotNull() & lat.isNotNull()
               & F.col("west").isNotNull() & F.col("south").isNotNull()

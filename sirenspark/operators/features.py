@@ -34,7 +34,7 @@ def featurize(posts: DataFrame, sentence_col: str = "sentence",
 def term_buckets(posts: DataFrame, key: list[str]) -> DataFrame:
     """One row per post and bucket with tf >= 1 (posts without terms give
     none)."""
-    return (posts.select(*key, F.inline("tf")))
+    return posts.select(*key, F.inline("tf"))
 
 
 def post_counts(posts: DataFrame) -> DataFrame:
