@@ -135,3 +135,24 @@ def test_replay_stream_publishes_each_file_once(spark, sf_small, tmp_path):
     want = sorted(map(tuple, replay.replay_labelled_files(lines, topics).select("topic", "key", "value").collect()))
     got = sorted(map(tuple, spark.read.parquet(published).select("topic", "key", "value").collect()))
     assert got == want
+
+
+def test_identical_deliveries_in_two_batches_stay_two_rows(spark, sf_small, tmp_path):
+    # one made-up passing delivery, delivered twice in two micro-batches
+    import datetime as dt
+    import json
+
+    payload = json.dumps({"id": 5, "text": "accident on Main", "lang": "en",
+                          "user": {"id": 1, "location": "Boston"}, "coordinates": None})
+    row = spark.createDataFrame([(23, dt.datetime(2026, 3, 1, 1, 0), payload)],
+                                "run_id bigint, received_at timestamp, payload string")
+    runs = spark.createDataFrame([(23, "Boston", "accident")], "run_id bigint, alias string, keyword string")
+    topics = tb.read_table(spark, sf_small, tb.CITY_TOPICS)
+    places = tb.read_table(spark, sf_small, tb.PLACES)
+    out = str(tmp_path / "out")
+    writer = producer.IngestBatchWriter(runs, topics, places, out)
+    writer(row, 0)
+    writer(row, 1)
+    writer(row, 1)          # batch 1 retried
+    got = producer.read_published(spark, out).collect()
+    assert len(got) == 2 and len({r.number for r in got}) == 2
