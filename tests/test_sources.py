@@ -5,7 +5,6 @@ valid UTF-8."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from sirenspark.sources import labelled, sinks
 from sirenspark.sources import statuses as st
