@@ -50,3 +50,9 @@ def test_message_and_archive_sinks_round_trip(spark, tmp_path):
     payloads = st.read_payload_files(spark, str(tmp_path / "statuses"))
     parsed = st.parse_status_payloads(payloads).select("status_id").collect()
     assert sorted(r.status_id for r in parsed) == [1, 2]
+
+
+def test_read_line_files_drops_crlf_terminators(spark, tmp_path):
+    (tmp_path / "Boston4C.csv").write_bytes(b"1;a;fire\r\n2;b;NO\r\n")
+    got = sorted((r.line_no, bytes(r.line)) for r in labelled.read_line_files(spark, str(tmp_path)).collect())
+    assert got == [(1, b"1;a;fire"), (2, b"2;b;NO")]
