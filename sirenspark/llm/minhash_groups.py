@@ -219,7 +219,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .where("blocks = 1 or own <> other")
              .select("id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    links = (texts.join(dealt, "id").groupBy("family", "low", "high")
+    # Families grow with the corpus, so they meet the texts in a merge join at every size.
+    links = (texts.join(dealt.hint("merge"), "id").groupBy("family", "low", "high")
              .applyInArrow(_decide(shingle_words, percent), "id bigint, to bigint"))
     groups = connected_components(links)
 
