@@ -89,8 +89,13 @@ def find_near(index: PositionalIndex, terms: DataFrame, left: str, right: str, d
 
 
 def benchmark_terms(items: DataFrame) -> DataFrame:
-    """The distinct words of items (item, words), each with a term id."""
-    return items.select(F.explode("words").alias("word")).distinct().withColumn("term", F.xxhash64("word"))
+    """The distinct words of items (item, words), each with a term id.
+
+    Ids are small numbers, which keeps the postings compact. They are written,
+    as another run could number the words differently.
+    """
+    words = items.select(F.explode("words").alias("word")).distinct()
+    return ss.materialize(words.withColumn("term", F.monotonically_increasing_id()), "terms")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, item_col: str = "item_id",
@@ -104,7 +109,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     items = ss.materialize(benchmark.select(F.col(item_col).cast("string").alias("item"), words_of(F.col(item_text_col)).alias("words"))
                            .where("item is not null"), "items")
-    terms = ss.materialize(benchmark_terms(items), "terms")
+    terms = benchmark_terms(items)
     index = build_index(docs, terms, id_col, text_col)
     wanted = ss.materialize(phrases(items, window), "windows")
     found = ss.materialize(find_phrases(index, terms, wanted.select("phrase", "words")), "found")
