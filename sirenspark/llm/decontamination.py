@@ -68,7 +68,8 @@ def find_phrases(index: PositionalIndex, terms: DataFrame, found: DataFrame) ->
     open_ = ss.materialize(met.union(first.join(ranked.where("length = 1").select("phrase"), "phrase", "left_semi")).distinct(), "candidates")
     expected = (open_.join(ranked, "phrase").select("phrase", "doc", "start", "length", F.explode("terms").alias("t"))
                 .select("phrase", "doc", "start", "length", (F.col("start") + F.col("t.offset")).alias("position"), F.col("t.term").alias("term")))
-    present = index.postings.join(open_.select("doc").distinct(), "doc", "left_semi")
+    # Documents with candidates grow with the corpus, so they are merged with the index at every size.
+    present = index.postings.join(open_.select("doc").distinct().hint("merge"), "doc", "left_semi")
     return (expected.join(present, ["doc", "position", "term"]).groupBy("phrase", "doc", "start", "length")
             .agg(F.countDistinct("position").alias("n")).where("n = length").select("phrase", "doc", "start", "length"))
 
