@@ -7,35 +7,10 @@ tests to check the Spark job against an independent engine.
 
 from __future__ import annotations
 
-import functools
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 _HERE = Path(__file__).parent
 
-# Decimal places of double results: reports show them rounded, so that
-# engines summing in different orders give the same values.
-OUTPUT_DIGITS = 6
-
-
-def round_doubles(df: DataFrame, digits: int = OUTPUT_DIGITS) -> DataFrame:
-    """Round every double column of a result to ``digits`` places."""
-    return df.select(*[
-        F.round(F.col(f.name), digits).alias(f.name) if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
-        for f in df.schema.fields])
-
-
-def rounded_output(job):
-    """Decorate a job so its double columns come back rounded (the
-    computation itself keeps full precision)."""
-    @functools.wraps(job)
-    def run(*args, **kwargs):
-        return round_doubles(job(*args, **kwargs))
-    return run
-
 
 def reference_sql(name: str) -> str:
     """The SQL text that states what job ``name`` returns."""

@@ -1,6 +1,6 @@
 -- One row per status: earliest delivery's run, first/last delivery, count, creation lag.
 -- Doubles are rounded to 6 places on output.
-SELECT * REPLACE (round(lag_seconds, 6) AS lag_seconds) FROM (
+SELECT * FROM (
 WITH valid AS (
   SELECT run_id, received_at, payload, CASE WHEN json_valid(payload) THEN payload END AS pj
   FROM statuses

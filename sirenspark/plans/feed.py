@@ -16,7 +16,6 @@ from sirenspark.operators import dims, ingest, reports, status_filters as sf
 from sirenspark.plans import shared
 from sirenspark.sources import sinks
 from sirenspark.sources import statuses as st
-from sirenspark.plans import rounded_output
 from sirenspark.sources import tables as tb
 
 
@@ -48,7 +47,6 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(out_dir)
 
 
-@rounded_output
 def distinct_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return sf.distinct_statuses(parsed_statuses(spark, data_dir))
 

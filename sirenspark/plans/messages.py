@@ -12,7 +12,6 @@ from sirenspark.plans import feed, training
 from sirenspark.sources import labelled, sinks
 from sirenspark.sources import messages as msg
 from sirenspark.sources import statuses as st
-from sirenspark.plans import rounded_output
 from sirenspark.sources import tables as tb
 
 
@@ -79,7 +78,6 @@ def message_city_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.message_city_routing(_messages(spark, data_dir), _t(spark, data_dir, tb.CITY_TOPICS))
 
 
-@rounded_output
 def out_of_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.out_of_order_messages(_messages(spark, data_dir))
 
@@ -92,7 +90,6 @@ def duplicate_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return ix.duplicate_sentences(parse_message_records(spark, data_dir))
 
 
-@rounded_output
 def classify_messages_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     models = training.trained_models(spark, data_dir).models
     return ix.classify_messages(parse_message_records(spark, data_dir), models)
@@ -148,7 +145,6 @@ def rejected_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:
         message_rejects)
 
 
-@rounded_output
 def daily_incident_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each predicted incident class among a city's published live
     posts per UTC day, to watch a model's output drift between retrainings."""

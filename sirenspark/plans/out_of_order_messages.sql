@@ -1,6 +1,6 @@
 -- Per topic and partition: records, records older than an earlier offset's timestamp, and the largest delay.
 -- Doubles are rounded to 6 places on output.
-SELECT * REPLACE (round(max_delay_seconds, 6) AS max_delay_seconds) FROM (
+SELECT * FROM (
 WITH r AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" FROM messages
 ), p AS (

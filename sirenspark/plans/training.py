@@ -21,7 +21,6 @@ from sirenspark.operators import evaluation, features, naive_bayes, records
 from sirenspark.operators.naive_bayes import CityModels
 from sirenspark.plans import shared
 from sirenspark.sources import model_store
-from sirenspark.plans import rounded_output
 from sirenspark.sources import tables as tb
 
 POST_KEY = records.POST_KEY
@@ -108,19 +107,16 @@ def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- jobs, one per report -------------------------------------------------
 
-@rounded_output
 def train_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save every city's model; returns its class table."""
     return train(spark, data_dir).models.classes
 
 
-@rounded_output
 def evaluate_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and error per city on its training and held-out posts."""
     return evaluation.accuracy_report(scored_posts(spark, data_dir))
 
 
-@rounded_output
 def score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class, probability and margin of every labelled post."""
     return scored_posts(spark, data_dir).select(
@@ -132,7 +128,6 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(scored_posts(spark, data_dir))
 
 
-@rounded_output
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained_models(spark, data_dir)
     return evaluation.class_metrics(scored_posts(spark, data_dir), t.models.classes)
@@ -172,12 +167,10 @@ def term_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.term_buckets(labelled_posts(spark, data_dir), POST_KEY + ["city"])
 
 
-@rounded_output
 def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained_models(spark, data_dir).models.idf
 
 
-@rounded_output
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained_models(spark, data_dir)
     return (features.tfidf(t.posts, t.models.idf, POST_KEY)
@@ -185,12 +178,10 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("file_name", "line_no", "city", "bucket", "tf", "x"))
 
 
-@rounded_output
 def class_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive_bayes.log_theta(trained_models(spark, data_dir).models)
 
 
-@rounded_output
 def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trained_models(spark, data_dir)
     return naive_bayes.top_terms_per_class(t.models, t.posts.where(F.col("split") == "train"))

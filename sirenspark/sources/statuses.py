@@ -78,9 +78,15 @@ def parse_payload(payload: Column | str) -> Column:
     return F.from_json(c, STATUS_SCHEMA, JSON_OPTIONS)
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when the payload parsed as a strict JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+def is_json_object(payload: Column | str) -> Column:
+    """True when the payload is one strict JSON object, with nothing but white space around it.
+
+    The payload is read as the only element of an array of raw values, which
+    fails on anything after the closing brace and does not ask for types.
+    """
+    c = F.col(payload) if isinstance(payload, str) else payload
+    alone = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", JSON_OPTIONS)
+    return F.coalesce(c.rlike(r"^[ \t\r\n]*\{") & (F.size(alone) == 1), F.lit(False))
 
 
 def created_at_utc(text: Column) -> Column:
@@ -92,10 +98,10 @@ def created_at_utc(text: Column) -> Column:
 
 
 def with_parsed_payload(statuses: DataFrame) -> DataFrame:
-    """Add ``_status`` (parsed struct) and ``_ok`` (is a JSON object)."""
+    """Add ``_status`` (parsed struct, null where a field has another type) and ``_ok`` (is a JSON object)."""
     return (statuses
             .withColumn("_status", parse_payload("payload"))
-            .withColumn("_ok", F.coalesce(is_json_object(F.col("_status")), F.lit(False))))
+            .withColumn("_ok", is_json_object("payload")))
 
 
 def typed_status_columns(s: Column) -> list[Column]:

@@ -83,7 +83,6 @@ class IndexBatchWriter:
     model_dir: str
     output_dir: str
     reload: bool = False
-    clean: bool = True
     _models: CityModels | None = field(default=None, init=False, repr=False)
     _versions: dict | None = field(default=None, init=False, repr=False)
 
@@ -99,7 +98,9 @@ class IndexBatchWriter:
         parsed = msg.parse_records(batch)
         rows = ix.with_doc_id(ix.accepted(parsed, models))
         docs = ix.index_documents(rows, models, msg.order_key(), msg.RECORD_KEY)
-        version = F.lit(max(self._versions.values()) if self._versions else None).cast("bigint")
+        # one entry per city
+        versions = F.create_map(*[F.lit(x) for pair in self._versions.items() for x in pair]) if self._versions else F.lit(None).cast("map<string,bigint>")
+        version = F.try_element_at(versions, F.col("location")).cast("bigint")
         (docs.select("doc_id", "location", "content", "_order",
                      F.lit(batch_id).cast("bigint").alias("batch_id"), version.alias("model_version"))
          .write.mode("append").parquet(changes_path(self.output_dir)))

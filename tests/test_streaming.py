@@ -156,3 +156,73 @@ def test_identical_deliveries_in_two_batches_stay_two_rows(spark, sf_small, tmp_
     writer(row, 1)          # batch 1 retried
     got = producer.read_published(spark, out).collect()
     assert len(got) == 2 and len({r.number for r in got}) == 2
+
+
+def _deliveries(spark, rows):
+    """Made-up passing deliveries (status id, second) of one run."""
+    import datetime as dt
+    import json
+
+    def payload(i):
+        return json.dumps({"id": i, "text": f"accident {i}", "lang": "en", "user": {"id": 1, "location": "Boston"}})
+
+    start = dt.datetime(2026, 3, 1, 1, 0)
+    return spark.createDataFrame([(23, start + dt.timedelta(seconds=t), payload(i)) for i, t in rows],
+                                 "run_id bigint, received_at timestamp, payload string")
+
+
+def _ingest_writer(spark, data_dir, out):
+    runs = spark.createDataFrame([(23, "Boston", "accident")], "run_id bigint, alias string, keyword string")
+    return producer.IngestBatchWriter(runs, tb.read_table(spark, data_dir, tb.CITY_TOPICS),
+                                      tb.read_table(spark, data_dir, tb.PLACES), out)
+
+
+def test_no_delivery_of_one_instant_is_lost(spark, sf_small, tmp_path):
+    writer = _ingest_writer(spark, sf_small, str(tmp_path / "out"))
+    writer(_deliveries(spark, [(i, 0) for i in range(1, 101)]), 0)
+    writer(_deliveries(spark, [(i, 0) for i in range(101, 111)]), 16)
+    got = producer.read_published(spark, str(tmp_path / "out")).collect()
+    assert {(r.status_id, r.number) for r in got} == {(i, i) for i in range(1, 111)}
+
+
+def test_numbers_follow_time_then_id_across_batches(spark, sf_small, tmp_path):
+    writer = _ingest_writer(spark, sf_small, str(tmp_path / "out"))
+    writer(_deliveries(spark, [(9, 5), (3, 9)]), 0)
+    writer(_deliveries(spark, [(2, 5), (4, 1)]), 1)
+    got = producer.read_published(spark, str(tmp_path / "out")).orderBy("number").collect()
+    assert [r.status_id for r in got] == [4, 2, 9, 3]
+
+
+def test_a_retried_batch_changes_neither_messages_nor_archives(spark, sf_small, tmp_path):
+    out = str(tmp_path / "out")
+    writer = _ingest_writer(spark, sf_small, out)
+    for batch_id, rows in ((0, [(1, 0), (2, 1)]), (0, [(1, 0), (2, 1)]), (1, [(3, 2)])):
+        writer(_deliveries(spark, rows), batch_id)
+    assert producer.read_published(spark, out).count() == 3
+    assert producer.read_archive(spark, out, "records").count() == 3
+    assert producer.read_archive(spark, out, "statuses").count() == 3
+
+
+def test_each_document_carries_its_own_city_model_version(spark, tmp_path):
+    # made-up posts of two cities; only A is trained again
+    import datetime as dt
+
+    from sirenspark.functions import features as ff
+    from sirenspark.operators import naive_bayes
+    from sirenspark.sources import model_store
+
+    def fit(cities):
+        rows = [("t.csv", n, c, label, "train", [word]) for c in cities
+                for n, (label, word) in enumerate([("fire", "smoke")] * 8 + [("NO", "calm")] * 6)]
+        df = spark.createDataFrame(rows, "file_name string, line_no bigint, city string, label string, split string, terms array<string>")
+        return naive_bayes.fit(ff.with_term_frequencies(df), ["file_name", "line_no", "city"])
+
+    model_dir, out = str(tmp_path / "models"), str(tmp_path / "out")
+    model_store.save_models(fit(["A", "B"]), model_dir, version=1)
+    model_store.save_models(fit(["A"]), model_dir, version=2)
+    log = spark.createDataFrame(
+        [(f"{c}4C", 0, i, dt.datetime(2026, 3, 1), 0, c.encode(), f"{i};smoke in {c};NO".encode()) for i, c in enumerate("AB")],
+        "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key binary, value binary")
+    classify.IndexBatchWriter(model_dir, out, reload=True)(log, 0)
+    got = {r.location: r.model_version for r in spark.read.parquet(classify.changes_path(out)).collect()}
+    assert got == {"A": 2, "B": 1}
