@@ -75,24 +75,20 @@ def term_frequencies(terms: Column | str, num_features: int = NUM_FEATURES) -> C
     sorted by bucket.
 
     Counting happens inside the row, so featurizing needs no explode and no
-    shuffle. One ``aggregate`` pass over the sorted bucket ids extends the
-    current run or starts a new one; the sorted array is its only input, so
-    it is computed once per post, and the work is linear in the terms.
+    shuffle: in the sorted bucket ids, a run's length is the distance between
+    its start and the next. Each one-element ``transform`` names a list, which
+    is then computed once per post; the work after sorting is linear.
     """
     ids = F.array_sort(F.transform(_col(terms), lambda t: bucket(t, num_features)))
-    empty = F.array().cast(TF_TYPE)
-    start = F.struct(empty.alias("runs"), F.lit(None).cast("int").alias("cur"), F.lit(0).cast("bigint").alias("cnt"))
 
-    def closed(acc):
-        return F.when(acc["cnt"] > 0, F.array_append(acc["runs"], F.struct(
-            acc["cur"].alias("bucket"), acc["cnt"].alias("tf")))).otherwise(acc["runs"])
+    def counts(ids: Column) -> Column:
+        n = F.size(ids)
+        starts = F.filter(F.sequence(F.lit(0), n), lambda i: (i == n) | (i == 0) | (F.get(ids, i) != F.get(ids, i - 1)))
+        return F.transform(F.array(starts), lambda s: F.transform(
+            F.slice(s, 1, F.size(s) - 1),
+            lambda start, k: F.struct(F.get(ids, start).alias("bucket"), (F.get(s, k + 1) - start).cast("bigint").alias("tf"))))[0]
 
-    def step(acc, b):
-        return F.when(acc["cur"] == b, F.struct(acc["runs"].alias("runs"), acc["cur"].alias("cur"),
-                                                (acc["cnt"] + 1).alias("cnt"))) \
-                .otherwise(F.struct(closed(acc).alias("runs"), b.alias("cur"), F.lit(1).cast("bigint").alias("cnt")))
-
-    return F.aggregate(ids, start, step, closed)
+    return F.transform(F.array(ids), counts)[0].cast(TF_TYPE)
 
 
 def with_term_frequencies(df: DataFrame, terms: str = "terms", out: str = "tf",

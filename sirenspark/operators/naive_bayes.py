@@ -21,6 +21,7 @@ ML's ``NaiveBayes`` (multinomial) fitted on the same features.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -100,11 +101,15 @@ def fit_weights(train_posts: DataFrame, idf: DataFrame, key: list[str]) -> DataF
 
 
 def fit(train_posts: DataFrame, key: list[str], num_features: int = ff.NUM_FEATURES,
-        min_doc_freq: int = features.MIN_DOC_FREQ, smoothing: float = SMOOTHING) -> CityModels:
-    """Fit every city's model from featurized training posts (with ``tf``)."""
-    idf = features.idf_table(train_posts, min_doc_freq)
-    weights = fit_weights(train_posts, idf, key)
-    classes = fit_classes(train_posts, weights, num_features, smoothing)
+        min_doc_freq: int = features.MIN_DOC_FREQ, smoothing: float = SMOOTHING,
+        keep: Callable[[str, DataFrame], DataFrame] = lambda name, table: table) -> CityModels:
+    """Fit every city's model from featurized training posts (with ``tf``).
+
+    Each table is computed from the one before it. ``keep(name, table)`` may
+    write a table and return it read back, so that no step is repeated."""
+    idf = keep("idf", features.idf_table(train_posts, min_doc_freq))
+    weights = keep("weights", fit_weights(train_posts, idf, key))
+    classes = keep("classes", fit_classes(train_posts, weights, num_features, smoothing))
     return CityModels(classes=classes, idf=idf, weights=weights)
 
 
@@ -117,60 +122,64 @@ def log_theta(models: CityModels) -> DataFrame:
                     (F.log1p("weight") - F.col("log_norm")).alias("log_theta")))
 
 
+def term_scores(models: CityModels) -> DataFrame:
+    """What one occurrence of a bucket adds to a post: (city, bucket, class_index, value).
+
+    A bucket has one row with a null class_index and its idf, and one row per
+    class that has a weight for it, with idf * ln(weight + 1). Classes without
+    a weight need no row."""
+    idf = models.idf.where(F.col("idf") > 0).select("city", "bucket", "idf")
+    classes = models.classes.select("city", "label", "class_index")
+    if models.class_rows() <= MAX_BROADCAST_CLASS_ROWS:
+        classes = F.broadcast(classes)
+    weighted = (models.weights.join(classes, ["city", "label"]).join(idf, ["city", "bucket"])
+                .select("city", "bucket", "class_index", (F.col("idf") * F.log1p("weight")).alias("value")))
+    plain = idf.select("city", "bucket", F.lit(None).cast("int").alias("class_index"), F.col("idf").alias("value"))
+    return plain.unionByName(weighted)
+
+
 def score(posts: DataFrame, models: CityModels, key: list[str], carry: list[str]) -> DataFrame:
     """Score every post with its own city's model.
 
-    ``posts`` has ``key`` (unique per post), ``city``, ``tf`` and ``carry``
-    columns. Returns key, carry, city, predicted (label), prediction
+    ``posts`` has ``key`` (unique per post and city), ``city``, ``tf`` and
+    ``carry`` columns. Returns key, carry, city, predicted (label), prediction
     (class_index), score (best), probability (softmax of the best) and
     margin (best minus runner-up; null with one class). Posts of cities
     without a model are dropped; a post without terms scores its priors.
 
-    Plan: every post meets its city's K classes by a broadcast join (the
-    class table is cities x labels, broadcast after a row-count check); its
-    tf-idf rows meet the sparse weights on (city, bucket, class), broadcast
-    after the same kind of check, else joined by a shuffle. All rows are then partitioned once by the post
-    key, which serves both the per-(post, class) sum and the per-post pick
-    of the best class: one shuffle, on a unique key, so no skew.
+    The score is computed as log_prior - log_norm * sum(x) + sum(x * ln(w + 1)),
+    where only non-zero weights enter the last sum. Posts are read once and
+    shuffled once, whole, by their key; their terms are expanded and summed
+    after that, in place. The term table is broadcast after a row-count check,
+    else joined by a shuffle on (city, bucket).
     """
-    small = models.class_rows() <= MAX_BROADCAST_CLASS_ROWS
-
-    def dim(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    classes = dim(models.classes.select(
-        "city", "class_index", F.col("label").alias("predicted"), "log_prior", "log_norm"))
-    lnw = (models.weights
-           .join(dim(models.classes.select("city", "label", "class_index")), ["city", "label"])
-           .select("city", "bucket", "class_index", F.log1p("weight").alias("_lnw")))
+    terms = term_scores(models)
     if models.weight_rows() <= MAX_BROADCAST_WEIGHT_ROWS:
-        lnw = F.broadcast(lnw)
-    x = (features.tfidf(posts.select(*key, "city", "tf", *carry), models.idf, key + carry)
-         .where(F.col("x") > 0))
-    term_rows = (x.join(classes, "city")
-                 .join(lnw, ["city", "bucket", "class_index"], "left")
-                 .select(*key, *carry, "city", "class_index",
-                         (F.col("x") * (F.coalesce("_lnw", F.lit(0.0)) - F.col("log_norm"))).alias("_v")))
-    prior_rows = (posts.select(*key, *carry, "city").join(classes, "city")
-                  .select(*key, *carry, "city", "class_index", F.col("log_prior").alias("_v")))
-    # carry columns depend on the key only, so grouping by them adds no groups
-    per_class = (prior_rows.unionByName(term_rows)
-                 .repartition(*key)
-                 .groupBy(*key, *carry, "city", "class_index")
-                 .agg(F.sum("_v").alias("score"))
-                 .join(classes.select("city", "class_index", "predicted"), ["city", "class_index"]))
-    best_first = Window.partitionBy(*key).orderBy(F.col("score").desc(), F.col("class_index"))
-    whole = Window.partitionBy(*key)
-    ranked = (per_class
-              .withColumn("_rn", F.row_number().over(best_first))
-              .withColumn("_second", F.lead("score").over(best_first))
-              .withColumn("_max", F.max("score").over(whole))
-              .withColumn("_z", F.sum(F.exp(F.col("score") - F.col("_max"))).over(whole)))
-    return (ranked.where(F.col("_rn") == 1)
-            .select(*key, *carry, "city", "predicted",
-                    F.col("class_index").alias("prediction"), "score",
-                    (F.lit(1.0) / F.col("_z")).alias("probability"),
-                    (F.col("score") - F.col("_second")).alias("margin")))
+        terms = F.broadcast(terms)
+    post = [*key, *carry, "city"]
+    sums = (posts.select(*post, "tf").repartition(*key)
+            .select(*post, F.inline_outer("tf"))
+            .join(terms, ["city", "bucket"], "left")
+            .groupBy(*post, "class_index").agg(F.sum(F.col("tf") * F.col("value")).alias("_sum")))
+    of_class = F.when(F.col("class_index").isNotNull(), F.struct("class_index", "_sum"))
+    per_post = sums.groupBy(*post).agg(
+        F.coalesce(F.sum(F.when(F.col("class_index").isNull(), F.col("_sum"))), F.lit(0.0)).alias("_x"),
+        F.map_from_entries(F.collect_list(of_class)).alias("_sums"))
+    # One row per city, holding its classes.
+    classes = models.classes.groupBy("city").agg(
+        F.collect_list(F.struct("class_index", "label", "log_prior", "log_norm")).alias("_classes"))
+    if models.class_rows() <= MAX_BROADCAST_CLASS_ROWS:
+        classes = F.broadcast(classes)
+    scores = F.transform("_classes", lambda c: F.struct(
+        (c["log_prior"] - c["log_norm"] * F.col("_x")
+         + F.coalesce(F.try_element_at("_sums", c["class_index"]), F.lit(0.0))).alias("score"),
+        (-c["class_index"]).alias("order"), c["label"].alias("label")))
+    ranked = per_post.join(classes, "city").select(*post, F.sort_array(scores, asc=False).alias("_ranked"))
+    best = F.col("_ranked")[0]
+    total = F.aggregate("_ranked", F.lit(0.0), lambda z, c: z + F.exp(c["score"] - best["score"]))
+    return ranked.select(*post, best["label"].alias("predicted"), (-best["order"]).alias("prediction"),
+                         best["score"].alias("score"), (F.lit(1.0) / total).alias("probability"),
+                         (best["score"] - F.get("_ranked", F.lit(1))["score"]).alias("margin"))
 
 
 def top_terms_per_class(models: CityModels, train_posts: DataFrame, k: int = 10,

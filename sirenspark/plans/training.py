@@ -71,11 +71,10 @@ def train(spark: SparkSession, data_dir: str, model_dir: str | None = None,
     train_posts = posts.where(F.col("split") == "train")
     if cities is not None:
         train_posts = train_posts.where(F.col("city").isin(cities))
-    fitted = naive_bayes.fit(train_posts, POST_KEY)
     version = model_store.new_version()
-    # The fitted tables are tiny next to the posts; writing them once avoids
-    # refitting on each read of the three tables.
-    model_store.save_models(fitted, model_dir, version)
+    fitted = naive_bayes.fit(train_posts, POST_KEY,
+                             keep=lambda name, table: model_store.write_table(table, model_dir, name, version))
+    model_store.point_to(fitted, model_dir, version)
     lines = tb.read_table(spark, data_dir, tb.LABELLED_LINES)
     city_topics = tb.read_table(spark, data_dir, tb.CITY_TOPICS)
     (records.training_rejects(lines, city_topics)

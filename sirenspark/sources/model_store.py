@@ -15,8 +15,10 @@ pointer per city and prunes the tables to those partitions.
 from __future__ import annotations
 
 import time
+from collections import defaultdict
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenspark.operators.naive_bayes import CityModels
@@ -29,21 +31,30 @@ def new_version() -> int:
     return int(time.time() * 1000)
 
 
-def save_models(models: CityModels, model_dir: str, version: int | None = None,
-                extra: dict[str, DataFrame] | None = None) -> int:
-    """Append the models as ``version`` and point their cities at it."""
-    version = version or new_version()
-    tables = {"classes": models.classes, "idf": models.idf, "weights": models.weights, **(extra or {})}
-    for name, df in tables.items():
-        # one file per city partition: a model table is at most labels x
-        # buckets rows per city
-        (df.withColumn("version", F.lit(version).cast("bigint"))
-         .repartition("city")
-         .write.mode("append").partitionBy("version", "city").parquet(f"{model_dir}/{name}"))
-    (models.classes.select("city").distinct()
-     .withColumn("version", F.lit(version).cast("bigint"))
+def write_table(table: DataFrame, model_dir: str, name: str, version: int) -> DataFrame:
+    """Append one model table as ``version`` and return it read back.
+
+    One file per city: a model table has at most labels x buckets rows a city."""
+    path = f"{model_dir}/{name}"
+    stamped = table.withColumn("version", F.lit(version).cast("bigint"))
+    stamped.repartition("city").write.mode("append").partitionBy("version", "city").parquet(path)
+    return (table.sparkSession.read.schema(stamped.schema).parquet(path)
+            .where(F.col("version") == version).select(*table.columns))
+
+
+def point_to(models: CityModels, model_dir: str, version: int) -> None:
+    """Make ``version`` the current one of the models' cities."""
+    (models.cities().withColumn("version", F.lit(version).cast("bigint"))
      .withColumn("saved_at", F.current_timestamp())
      .write.mode("append").parquet(f"{model_dir}/pointers"))
+
+
+def save_models(models: CityModels, model_dir: str, version: int | None = None) -> int:
+    """Append fitted models as ``version`` and point their cities at it."""
+    version = version or new_version()
+    for name in TABLES:
+        write_table(getattr(models, name), model_dir, name, version)
+    point_to(models, model_dir, version)
     return version
 
 
@@ -60,11 +71,11 @@ def load_table(spark: SparkSession, model_dir: str, name: str,
     df = spark.read.parquet(f"{model_dir}/{name}")
     if not versions:
         return df.where(F.lit(False)).drop("version")
-    cond = None
+    cities_of = defaultdict(list)
     for city, version in versions.items():
-        one = (F.col("city") == F.lit(city)) & (F.col("version") == F.lit(version))
-        cond = one if cond is None else (cond | one)
-    return df.where(cond).drop("version")
+        cities_of[version].append(city)
+    current = [(F.col("version") == v) & F.col("city").isin(cities) for v, cities in cities_of.items()]
+    return df.where(reduce(Column.__or__, current)).drop("version")
 
 
 def load_models(spark: SparkSession, model_dir: str, cities: list[str] | None = None) -> CityModels:

@@ -13,6 +13,10 @@ LABELLED_LINES = "labelled_lines"    # lines of the labelled training files
 MESSAGES = "messages"                # the message log between producers and classifier
 INDEXED_RESULTS = "indexed_results"  # the search index before a run
 
+# The model store's log.
+MODEL_SAVES = "model_saves"          # one row per attempt to save a city's model
+MODEL_CLASSES = "model_classes"      # training posts per label of each save
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -95,7 +95,14 @@ class IndexBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         models = self.models(spark)
-        parsed = msg.parse_records(batch)
+        # Documents and rejects both read the parsed batch.
+        parsed = msg.parse_records(batch).persist()
+        try:
+            self.write(parsed, models, batch_id)
+        finally:
+            parsed.unpersist()
+
+    def write(self, parsed: DataFrame, models: CityModels, batch_id: int) -> None:
         rows = ix.with_doc_id(ix.accepted(parsed, models))
         docs = ix.index_documents(rows, models, msg.order_key(), msg.RECORD_KEY)
         # one entry per city

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 PROJECT_TABLES = ["city_topics", "places", "capture_runs", "statuses", "labelled_lines",
-                  "messages", "indexed_results"]
+                  "messages", "indexed_results", "model_saves", "model_classes"]
 
 
 def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,5 +1,5 @@
 """Physical plans: no Python on data rows, pruned scans, broadcast
-dimensions and a single shuffle for scoring."""
+dimensions and a single shuffle of whole posts for scoring."""
 
 from __future__ import annotations
 
@@ -29,15 +29,22 @@ def test_no_python_evaluation(spark, sf_small, module, name):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_scoring_shuffles_once_on_the_post_key(spark, sf_small):
+def test_scoring_reads_and_shuffles_posts_once_before_expanding_terms(spark, sf_small):
     from sirenspark.operators import naive_bayes
 
     t = training.trained_models(spark, sf_small)
-    df = naive_bayes.score(t.posts, t.models, training.POST_KEY, carry=["split", "label"])
-    text = plan_text(df)
-    assert text.count("Exchange hashpartitioning") == 1
-    assert "hashpartitioning(file_name" in text
-    assert "SortMergeJoin" not in text
+    pruning = "spark.sql.optimizer.dynamicPartitionPruning.enabled"  # its subqueries repeat the plan's text
+    spark.conf.set(pruning, "false")
+    try:
+        lines = plan_text(naive_bayes.score(t.posts, t.models, training.POST_KEY, carry=["split", "label"])).splitlines()
+    finally:
+        spark.conf.unset(pruning)
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(file_name" in line]
+    expanded = [i for i, line in enumerate(lines) if "Generate inline(tf" in line]
+    assert len(shuffles) == len(expanded) == 1
+    assert expanded[0] < shuffles[0]     # a plan reads from the bottom up
+    assert sum("FileScan" in line and "file_name" in line for line in lines) == 1
+    assert not any("SortMergeJoin" in line for line in lines)
 
 
 def test_run_lookup_prunes_columns_and_broadcasts(spark, sf_small):

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 import tablecompare as tc
-from sirenspark.plans import feed, messages, reference_sql, reference_sql_names, training
+from sirenspark.plans import feed, messages, reference_sql, reference_sql_names, training, upkeep
 
-JOB_MODULES = (training, feed, messages)
+JOB_MODULES = (training, feed, messages, upkeep)
 
 # The streaming jobs' SQL is checked in test_streaming against a stream run.
 STREAM_ONLY = {"classify_message_stream", "classify_stream_restart"}
