@@ -1,9 +1,10 @@
 """Near-duplicate groups from bottom-k sketches.
 
 A document is the set of its distinct word shingles, each hashed once. The
-``k`` smallest hashes are its sketch. Documents that retain the same hash form
-an inverted list, and every member of a list is paired with the list's
-smallest id. The sketch of a pair's union estimates its similarity, which
+``k`` smallest hashes are its sketch. Documents that retain the same hash, or the
+same two neighbouring hashes, form an inverted list, and every member of a list
+is paired with the list's smallest id. Single hashes of frequent shingles are
+often headed by an unrelated text; neighbours hardly ever are. The sketch of a pair's union estimates its similarity, which
 joins documents into loose families; inside a family the full shingle sets
 decide each link. Work per family is cut into blocks of bounded size, and no
 step writes all pairs of a group.
@@ -198,13 +199,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     singles = (profiles.where("n > 0")
                .join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "sketch"))
 
-    retained = singles.select("id", F.explode("sketch").alias("value"))
+    neighbours = F.zip_with("sketch", F.slice("sketch", 2, sketch_size), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    retained = (singles.select("id", F.posexplode(F.concat("sketch", neighbours)).alias("place", "value"), F.size("sketch").alias("own"))
+                .where("value is not null").select("id", "value", F.when(F.col("place") < F.col("own"), 1).otherwise(2).alias("shared")))
     heads = retained.groupBy("value").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1")
     pairs = (retained.join(heads, "value").where("id <> head")
-             .groupBy("head", "id").agg(F.count("*").alias("lists")))
+             .groupBy("head", "id").agg(F.sum("shared").alias("shared")))
     sketched = profiles.select("id", "sketch", "n").dropDuplicates(["id"])
     compared = (pairs.join(sketched.withColumnRenamed("sketch", "own"), "id")
-                .where(f"lists > 1 or n < {sketch_size}")
+                .where(f"shared > 1 or n < {sketch_size}")
                 .join(sketched.select(F.col("id").alias("head"), F.col("sketch").alias("other")), "head")
                 .select("head", "id", "own", "other"))
     families = connected_components(compared.mapInArrow(_similar(sketch_size, family_similarity), "head bigint, id bigint"))

@@ -89,6 +89,18 @@ def test_near_duplicates_equal_all_pairs(spark, rng, size, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == jaccard_groups(texts, size)
 
 
+def test_copies_meet_although_earlier_texts_hold_all_their_shingles(spark, rng):
+    vocabulary = prose(rng, 25).split()
+    texts = [" ".join(rng.choices(vocabulary, k=90)) for _ in range(160)]
+    for text in texts[-40:]:
+        words = text.split()
+        words[rng.randrange(90)] = "new"
+        texts.append(" ".join(words))
+    texts = list(enumerate(texts))
+    got = minhash_groups.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string"), shingle_words=2)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == jaccard_groups(texts, 2)
+
+
 def test_components_reach_through_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(5, i) for i in range(100, 150)] + [(7, 7), (None, 3), (5, 5)]
     got = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
