@@ -1,13 +1,13 @@
 """Near-duplicate groups from bottom-k sketches.
 
 A document is the set of its distinct word shingles, each hashed once. The
-``k`` smallest hashes are its sketch. Documents that retain the same hash, or the
-same two neighbouring hashes, form an inverted list, and every member of a list
-is paired with the list's smallest id. Single hashes of frequent shingles are
-often headed by an unrelated text; neighbours hardly ever are. The sketch of a pair's union estimates its similarity, which
-joins documents into loose families; inside a family the full shingle sets
-decide each link. Work per family is cut into blocks of bounded size, and no
-step writes all pairs of a group.
+``k`` smallest hashes are its sketch. Two sketches that overlap enough share one
+of the rarest hashes of either, so documents are listed under those only, and
+all members of a list are compared by their whole sketches. Frequent shingles
+thus bring no unrelated texts together, and no earlier text stands between two
+copies. The comparison joins documents into loose families; inside a family the
+full shingle sets decide each link. Work per list and family is cut into blocks
+of bounded size, and no step writes all pairs of a group.
 """
 
 from __future__ import annotations
@@ -16,17 +16,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenspark import session as ss
 from sirenspark.llm import textblocks as tb
 from sirenspark.llm.components import connected_components
 
-#: Hashes kept per document. A pair at similarity 0.8 shares 26 of 32 on average.
+#: Hashes kept per document. A pair at similarity 0.8 shares 28 of 32 on average.
 SKETCH_SIZE = 32
-#: Estimated similarity that joins two documents into one family, to be decided exactly.
-FAMILY_SIMILARITY = 0.5
+#: Overlap of two sketches, in percent of their union, that joins two documents into one family, to be decided exactly.
+FAMILY_PERCENT = 50
+#: Sketches per block of a list; a task holds two blocks.
+BLOCK_SKETCHES = 50_000
 #: Shingles per block of a family; a task holds two blocks.
 BLOCK_SHINGLES = 2_000_000
 
@@ -77,32 +79,6 @@ def _profile(size: int, k: int):
     return run
 
 
-def _padded(column: pa.Array, k: int, pad_from: int) -> np.ndarray:
-    """List column as a matrix; missing places get values that equal nothing."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
-    out = np.full((len(column), k), np.iinfo(np.int64).max, dtype=np.int64) - pad_from - np.arange(k) * 2
-    out[np.arange(k) < lengths[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
-    return out
-
-
-def estimated_similarity(left: pa.Array, right: pa.Array, k: int) -> np.ndarray:
-    """Share of the k smallest hashes of each pair's union that both sketches hold."""
-    both = np.sort(np.concatenate([_padded(left, k, 0), _padded(right, k, 1)], axis=1), axis=1)
-    same = both[:, 1:] == both[:, :-1]
-    rank = np.arange(1, 2 * k) - np.cumsum(same, axis=1) + 1  # distinct hashes up to the second copy
-    real = np.minimum(k, ((both[:, 1:] < np.iinfo(np.int64).max - 4 * k) & ~same).sum(axis=1) + 1)
-    return (same & (rank <= k)).sum(axis=1) / real
-
-
-def _similar(k: int, least: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = estimated_similarity(batch.column(2), batch.column(3), k) >= least
-            yield batch.select([0, 1]).filter(pa.array(keep))
-    return run
-
-
 class _Groups:
     """Union-find over positions."""
 
@@ -162,23 +138,49 @@ def link_sets(sets: list[np.ndarray], percent: int) -> list[int]:
     return [groups.root(i) for i in range(n)]
 
 
+def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> pa.Table:
+    """A link from each id to the first one that its set reaches, if that is another."""
+    roots = np.array(link_sets(sets, percent), dtype=np.int64)
+    moved = np.flatnonzero(roots != np.arange(len(roots)))
+    return pa.table({"id": pa.array(ids[moved], pa.int64()), "to": pa.array(ids[roots[moved]], pa.int64())})
+
+
+def _compare(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        sketches = table["sketch"].combine_chunks()
+        cuts = np.cumsum(sketches.value_lengths().to_numpy())[:-1]
+        return _links(table["id"].to_numpy(), np.split(sketches.flatten().to_numpy(), cuts), percent)
+    return run
+
+
 def _decide(size: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        ids, sets = table["id"].to_numpy(), []
+        sets = []
         for chunk in table["text"].chunks:
             for block in tb.blocks(chunk):
                 sets += shingle_sets(block, size)
-        roots = np.array(link_sets(sets, percent), dtype=np.int64)
-        moved = np.flatnonzero(roots != np.arange(len(roots)))
-        return pa.table({"id": pa.array(ids[moved], pa.int64()), "to": pa.array(ids[roots[moved]], pa.int64())})
+        return _links(table["id"].to_numpy(), sets, percent)
     return run
 
 
+def _dealt(member: DataFrame, group: str, size: Column, most: int) -> DataFrame:
+    """Cut groups of two or more into blocks of bounded size, and give every two blocks of a group a place (low, high) to meet."""
+    blocks = (member.groupBy(group).agg(F.ceil(F.sum(size) / F.lit(most)).cast("int").alias("blocks"), F.count("*").alias("members"))
+              .where("members > 1").drop("members"))
+    return (member.join(blocks, group)
+            .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .where("blocks = 1 or own <> other")
+            .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+            .drop("blocks", "own", "other"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                     shingle_words: int = 5, percent: int = 80, sketch_size: int = SKETCH_SIZE,
-                    family_similarity: float = FAMILY_SIMILARITY,
-                    block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+                    family_percent: int = FAMILY_PERCENT, block_shingles: int = BLOCK_SHINGLES,
+                    block_sketches: int = BLOCK_SKETCHES) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` or more.
 
     Words are runs without ASCII white space, A-Z lower-cased. A text of fewer
@@ -195,39 +197,33 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     same = ["n", "print1", "print2"]
     classes = ss.materialize(profiles.where("n > 0 and id is not null").groupBy(*same)
-                             .agg(F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
-    singles = (profiles.where("n > 0")
-               .join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "sketch"))
-
-    neighbours = F.zip_with("sketch", F.slice("sketch", 2, sketch_size), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    retained = (singles.select("id", F.posexplode(F.concat("sketch", neighbours)).alias("place", "value"), F.size("sketch").alias("own"))
-                .where("value is not null").select("id", "value", F.when(F.col("place") < F.col("own"), 1).otherwise(2).alias("shared")))
-    heads = retained.groupBy("value").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1")
-    pairs = (retained.join(heads, "value").where("id <> head")
-             .groupBy("head", "id").agg(F.sum("shared").alias("shared")))
-    sketched = profiles.select("id", "sketch", "n").dropDuplicates(["id"])
-    compared = (pairs.join(sketched.withColumnRenamed("sketch", "own"), "id")
-                .where(f"shared > 1 or n < {sketch_size}")
-                .join(sketched.select(F.col("id").alias("head"), F.col("sketch").alias("other")), "head")
-                .select("head", "id", "own", "other"))
-    families = connected_components(compared.mapInArrow(_similar(sketch_size, family_similarity), "head bigint, id bigint"))
+                             .agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")), "classes")
+    singles = classes.select(F.col("first").alias("id"), "print1", "sketch")
+
+    retained = singles.select("id", "print1", F.size("sketch").alias("own"), F.explode("sketch").alias("value"))
+    common = retained.groupBy("value").agg(F.count("*").alias("members")).where("members > 1")
+    shared = (retained.join(common.hint("merge"), "value").groupBy("id", "print1", "own")
+              .agg(F.array_sort(F.collect_list(F.struct("members", "value"))).alias("shared")))  # at most a sketch
+    # Hashes of one text only are the rarest. They take the first places and list nothing.
+    places = F.greatest(F.size("shared") - F.ceil(F.col("own") * family_percent / 100) + 1, F.lit(0)).cast("int")
+    lists = ss.materialize(shared.select("id", "print1", F.explode(F.slice("shared", F.lit(1), places)).alias("rare"))
+                           .select("id", "print1", F.col("rare.value").alias("value")), "lists")
+    compared = (singles.join(_dealt(lists, "value", F.lit(1), block_sketches).hint("merge"), ["id", "print1"])
+                .select("id", "sketch", "value", "low", "high").groupBy("value", "low", "high")
+                .applyInArrow(_compare(family_percent), "id bigint, to bigint"))
+    families = connected_components(compared)
 
     member = families.select("id", F.col("component").alias("family"))
     member = member.union(member.select(F.col("family").alias("id"), "family").distinct())
     sizes = profiles.select("id", "n").dropDuplicates(["id"])
     member = ss.materialize(member.join(sizes, "id"), "families")
-    blocks = (member.groupBy("family").agg(F.ceil(F.sum("n") / F.lit(block_shingles)).cast("int").alias("blocks")))
-    dealt = (member.join(blocks, "family")
-             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .where("blocks = 1 or own <> other")
-             .select("id", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    dealt = _dealt(member, "family", F.col("n"), block_shingles).drop("n")
     # Families grow with the corpus, so they meet the texts in a merge join at every size.
     links = (texts.join(dealt.hint("merge"), "id").groupBy("family", "low", "high")
              .applyInArrow(_decide(shingle_words, percent), "id bigint, to bigint"))
     groups = connected_components(links)
 
-    copies = classes.where("copies > 1").drop("copies")
+    copies = classes.where("copies > 1").drop("copies", "sketch")
     return (profiles.drop("sketch").join(copies, same, "left")
             .withColumn("first", F.coalesce("first", "id"))
             .join(groups.select(F.col("id").alias("first"), "component"), "first", "left")

@@ -101,6 +101,19 @@ def test_copies_meet_although_earlier_texts_hold_all_their_shingles(spark, rng):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == jaccard_groups(texts, 2)
 
 
+@pytest.mark.parametrize("block", [50_000, 40])
+def test_copies_meet_although_earlier_revisions_share_their_shingles(spark, rng, block):
+    def revised(text, share):
+        return [prose(rng, 1, "xyz") + "x" if rng.random() < share else w for w in text]
+
+    firsts = [prose(rng, 200).split() for _ in range(4)]
+    texts = [revised(text, 0.35) for text in firsts for _ in range(150)]
+    texts += firsts + [revised(text, 0.03) for text in firsts]
+    texts = list(enumerate(map(" ".join, texts)))
+    got = minhash_groups.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string"), shingle_words=2, block_sketches=block)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == jaccard_groups(texts, 2)
+
+
 def test_components_reach_through_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(5, i) for i in range(100, 150)] + [(7, 7), (None, 3), (5, 5)]
     got = {r.id: r.component for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
