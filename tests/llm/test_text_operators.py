@@ -219,6 +219,15 @@ def test_perplexity_rejects_noise_only(spark, rng):
     assert not got.pop(100) and all(got.values())
 
 
+@pytest.mark.parametrize("most", [1 << 24, 1])
+def test_other_languages_leave_verdicts_unchanged(spark, rng, most):
+    rows = [(i, prose(rng, 60, "klmnop"), "xx") for i in range(60)] + [(60, prose(rng, 60, "abcdefgh"), "xx")]
+    more = [(100 + i, prose(rng, 12), "en") for i in range(6_500)]
+    alone, among = ({r.doc_id: (r.kept, round(r.perplexity, 6)) for r in quality_rules.quality_rules(
+        spark.createDataFrame(x, "doc_id bigint, text string, lang string"), most_ngrams=most).where("doc_id < 100").collect()} for x in (rows, rows + more))
+    assert alone == among and not alone[60][0] and alone[0][0]
+
+
 def test_kneser_ney_probabilities_sum_to_one(rng):
     codes = np.array([rng.randrange(5) << 18 | rng.randrange(5) << 12 | rng.randrange(5) << 6 | rng.randrange(5) for _ in range(900)], np.int32)
     model = quality_rules.fit_kneser_ney(*np.unique(codes, return_counts=True))
