@@ -219,6 +219,16 @@ def test_perplexity_rejects_noise_only(spark, rng):
     assert not got.pop(100) and all(got.values())
 
 
+def test_texts_well_above_the_usual_perplexity_are_rejected(spark, rng):
+    rows = [(i, prose(rng, 200, "aaaaabbcd"), "en") for i in range(300)]
+    rows += [(300 + i, prose(rng, 200 - i, "aaaaabbcd") + " " + prose(rng, i, "abcd"), "en") for i in range(80, 200, 5)]
+    got = quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).collect()
+    logs = np.log([r.perplexity for r in got])
+    low, high = np.percentile(logs, [25, 75])
+    above = [r.kept for r, x in zip(got, (logs - high) / (high - low), strict=True) if 4.5 < x < 7.5]
+    assert above and not any(above)
+
+
 @pytest.mark.parametrize("most", [1 << 24, 1])
 def test_other_languages_leave_verdicts_unchanged(spark, rng, most):
     rows = [(i, prose(rng, 60, "klmnop"), "xx") for i in range(60)] + [(60, prose(rng, 60, "abcdefgh"), "xx")]
