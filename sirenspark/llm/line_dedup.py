@@ -16,8 +16,6 @@ from sirenspark import session as ss
 MOST_PAGES = 0.02
 #: Pages that must contain a line before it can be boilerplate.
 LEAST_PAGES = 5
-#: A page that would lose more than this share of its characters is a copy, not a page with boilerplate.
-MOST_LOST = 0.8
 
 
 def url_host(url: Column) -> Column:
@@ -31,24 +29,29 @@ def _key(line: Column) -> Column:
     return F.when(text != "", F.struct(F.xxhash64(text), F.xxhash64(F.lit(1), text)))
 
 
+def _page_key(text: Column) -> Column:
+    """128 bits that stand for a whole text, other than those of an equal line."""
+    return F.when(text.isNotNull(), F.struct(F.xxhash64(F.lit(2), text), F.xxhash64(F.lit(3), text)))
+
+
 def drop_site_boilerplate(pages: DataFrame, host: Column, text_col: str = "text", *, most_pages: float = MOST_PAGES,
-                          least_pages: int = LEAST_PAGES, most_lost: float = MOST_LOST) -> DataFrame:
+                          least_pages: int = LEAST_PAGES) -> DataFrame:
     """Rewrite ``text_col`` without its site's boilerplate lines.
 
     All columns and rows are kept; ``n_lines`` and ``n_dropped_lines`` are
     added (or replaced). Lines end at line feeds and are compared without
-    surrounding white space; blank lines always stay. A page that consists
-    almost wholly of frequent lines is left as it is, since it repeats a page
-    rather than boilerplate. So are pages without a host. A null text stays
+    surrounding white space; blank lines always stay. A page whose whole text is
+    as frequent on the site as boilerplate is left as it is, since its lines
+    repeat a page. So are pages without a host. A null text stays
     null, with no lines.
     """
     kept = [c for c in pages.columns if c not in ("n_lines", "n_dropped_lines")]
     lines = F.split(F.col(text_col), "\n")
-    rows = pages.select(host.alias("_host"), F.array_distinct(F.transform(lines, _key)).alias("_keys")).where("_host is not null")
+    rows = pages.select(host.alias("_host"), F.array_append(F.array_distinct(F.transform(lines, _key)), _page_key(F.col(text_col))).alias("_keys")).where("_host is not null")
     totals = rows.groupBy("_host").agg(F.count("*").alias("_pages"))
     found = (rows.select("_host", F.explode("_keys").alias("_key")).where("_key is not null")
              .groupBy("_host", "_key").agg(F.count("*").alias("_n")).where(F.col("_n") >= least_pages))
-    # A site has at most (lines per page / most_pages) such lines.
+    # A site has at most (lines per page / most_pages) such lines, and 1 / most_pages such texts.
     frequent = (found.join(totals, "_host").where(F.col("_n") > most_pages * F.col("_pages"))
                 .groupBy("_host").agg(F.collect_list("_key").alias("_frequent")))
     frequent = ss.materialize(frequent, "boilerplate")
@@ -57,7 +60,7 @@ def drop_site_boilerplate(pages: DataFrame, host: Column, text_col: str = "text"
     stays = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_frequent", _key(x)), F.lit(False)))
     cleaned = (joined.withColumn("_lines", F.when(F.col("_frequent").isNull(), lines).otherwise(stays))
                .withColumn("_text", F.array_join("_lines", "\n"))
-               .withColumn("_copy", F.length("_text") < (1 - most_lost) * F.length(F.col(text_col))))
+               .withColumn("_copy", F.coalesce(F.array_contains("_frequent", _page_key(F.col(text_col))), F.lit(False))))
     n = F.coalesce(F.size(lines), F.lit(0))
     return cleaned.select(
         *[F.when(F.col("_copy"), F.col(c)).otherwise(F.col("_text")).alias(c) if c == text_col else F.col(c) for c in kept],

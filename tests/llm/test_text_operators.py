@@ -141,6 +141,14 @@ def test_boilerplate_goes_from_its_site_only(spark, odd_docs, no_docs):
     assert line_dedup.drop_site_boilerplate(no_docs, F.col("source")).count() == 0
 
 
+def test_short_pages_lose_a_long_repeated_passage(spark):
+    passage = "All rights reserved. " * 20
+    rows = [(i, f"{passage}\nnote {i}", "a") for i in range(20)] + [(20, passage, "a")]
+    got = {r.doc_id: (r.text, r.n_dropped_lines) for r in line_dedup.drop_site_boilerplate(
+        spark.createDataFrame(rows, "doc_id bigint, text string, site string"), F.col("site")).collect()}
+    assert got == {i: (f"note {i}", 1) for i in range(20)} | {20: ("", 1)}
+
+
 def test_hosts_of_urls(spark):
     urls = spark.createDataFrame([("https://User@A.example.com:80/x?y",), ("nothing",), (None,)], "u string")
     assert [r[0] for r in urls.select(line_dedup.url_host(F.col("u"))).collect()] == ["a.example.com", None, None]
