@@ -16,6 +16,8 @@ from sirenspark.llm import decontamination, language_id, line_dedup, minhash_gro
 def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts in which no language can be told, and fill in missing languages."""
     model = language_id.fit_language_model(docs, key=F.col("doc_id"))
+    if not model.languages:  # no text names its language, so any text with a letter may be in one
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_language(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sirenspark.llm import (
     chat_format,
     components,
@@ -320,6 +321,12 @@ def test_languages_are_told_on_held_out_texts(spark, rng, odd_docs, no_docs):
     assert {r.lang_pred for r in language_id.identify_language(odd_docs, empty).collect()} == {"und"}
 
 
+def test_texts_stay_when_no_language_is_named(spark, odd_docs):
+    docs = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert kept == {r.doc_id for r in docs.collect()} - {0, 1, 2, 6}
+
+
 def test_benchmark_passages_are_found_exactly(spark, rng, odd_docs, no_docs):
     items = [(i, prose(rng, 25)) for i in range(6)] + [(6, "Tiny item"), (7, None), (8, "solo"), (9, "a a a a a a a a a a a a")]
     texts = [prose(rng, 30) + " " + " ".join(items[i % 6][1].split()[3:3 + 8 + i % 5]) + " " + prose(rng, 5) for i in range(20)]
