@@ -4,8 +4,9 @@ Most words of a text are one token or were seen before. The words that the
 vocabulary encodes as a single token are found once, by encoding every
 vocabulary entry alone; they count one. Every other word is merged by the
 tokenizer library the first time a Python worker meets it, and remembered.
-Texts with characters outside Latin scripts, or with a special token's
-string, go through the library whole, so each count is the library's own.
+Texts with characters that change when normalized, or whose class differs between
+Unicode versions, or with a special token's string, go through the library
+whole, so each count is the library's own.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import repeat
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,61 +22,52 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sirenspark.llm import pretokens
+
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Characters below this one keep their class and stay composed in every Unicode version.
-_LATIN_END = 0x180
 #: Remembered words per worker; the memory is emptied when full.
 MOST_REMEMBERED = 400_000
 
 
-def _word_pattern() -> re.Pattern:
-    """The tokenizer's split pattern for Latin text, with its character classes written out."""
-    def spelled(kind):
-        return "".join(re.escape(chr(c)) for c in range(_LATIN_END) if unicodedata.category(chr(c))[0] == kind)
+def _keeps_its_form(c: str) -> bool:
+    """Whether a character stays one character when lower-cased, and neither changes nor joins others when composed.
 
-    letters, digits = spelled("L"), spelled("N")
-    white = "\t\n\x0b\x0c\r \x85\xa0"
-    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{digits}]|[^{white}{letters}{digits}]+")
+    Sigma is left out, as its lower case depends on its place in a word.
+    """
+    small = c.lower()
+    joins = unicodedata.category(c)[0] == "M" or "\u1100" <= c <= "\u11ff"
+    return len(small) == 1 and not joins and c != "\u03a3" and unicodedata.normalize("NFC", c + small) == c + small
 
 
 class TokenCounter:
     """Counts tokens as the library does for ``path``, without special tokens added."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most_remembered: int = MOST_REMEMBERED):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([f"[^\\x00-{chr(_LATIN_END - 1)}]", *map(re.escape, special)]))
-        self.words = _word_pattern()
-        self.single = self._single_tokens()
-        self.known = dict(self.single)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        letters, digits, white, self.odd = pretokens.char_classes(_keeps_its_form)
+        self.words = re.compile(f"[{letters}]+|'(?:[stmd]|re|ve|ll)|[{digits}]|[^{white}{letters}{digits}]+")
+        self.memory = pretokens.WordMemory(self._merged, most_remembered, self._single_tokens())
+
+    def _merged(self, words: list[str]) -> list[int]:
+        return list(map(len, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)))
 
     def _single_tokens(self) -> dict[str, int]:
         """Vocabulary words that the tokenizer encodes as one token by themselves."""
         end = "</w>"
         words = [w[:-len(end)] for w in self.tokenizer.get_vocab() if w.endswith(end) and w.isascii() and len(w) > len(end)]
         words = [w for w in words if self.words.findall(w) == [w]]
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {w: 1 for w, e in zip(words, encoded, strict=True) if len(e) == 1}
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > MOST_REMEMBERED:
-            self.known = dict(self.single)
-        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.known.update(zip(words, map(len, encoded), strict=True))
-
-    def count(self, text: str) -> int:
-        if self.whole.search(text):
-            return len(self.tokenizer.encode(text, add_special_tokens=False))
-        words = self.words.findall(text.lower())
-        counts = list(map(self.known.get, words, repeat(0)))
-        if 0 not in counts:
-            return sum(counts)
-        self._learn(list({w for w, n in zip(words, counts, strict=True) if not n}))
-        return sum(map(self.known.__getitem__, words))
+        return {w: 1 for w, n in zip(words, self._merged(words), strict=True) if n == 1}
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        words = [None if pretokens.left_to_library(t, self.odd, self.special) else self.words.findall(t.lower()) for t in texts]
+        known = self.memory.of(set().union(*filter(None, words)))
+        return [self._merged([t])[0] if w is None else sum(map(known.__getitem__, w)) for t, w in zip(texts, words, strict=True)]
 
 
 _counters: dict[str, TokenCounter] = {}
@@ -100,7 +91,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
             _counters[name] = TokenCounter(SparkFiles.get(name))
         counter = _counters[name]
         for batch in batches:
-            tokens = pa.array([counter.count(x.as_py()) for x in batch.column(1)], pa.int64())
+            tokens = pa.array([n for group in pretokens.groups(x.as_py() for x in batch.column(1)) for n in counter.count(group)], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pc.binary_length(batch.column(1)).cast(pa.int64()), tokens, pc.greater(tokens, limit)],
                 names=[id_col, "n_bytes", "n_tokens", "over_limit"])

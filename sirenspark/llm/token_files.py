@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenspark import session as ss
+from sirenspark.llm import pretokens
 from sirenspark.llm.warc import open_store
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -34,19 +35,16 @@ END_ID = 0
 FILE_TOKENS = 1 << 23
 #: Remembered words per Python worker; the memory is emptied when full.
 MOST_REMEMBERED = 800_000
-#: Longer words are encoded each time they occur.
-LONGEST_REMEMBERED = 64
 
 _MAGIC = b"WAVETOK1"
 
 
 class TokenEncoder:
-    """Ids of texts as the tokenizer library gives them, for a byte-level tokenizer that never merges across a space.
+    """Ids of texts as the tokenizer library gives them, for a byte-level tokenizer.
 
-    The library encodes each word with the space before it once. A text where a
-    space stands before other white space, or that holds a special token's
-    string, goes through the library whole, since its words depend on their
-    neighbours.
+    Texts are cut into words by the tokenizer's own pattern, and the library
+    merges each word once. A text with a character of disputed class, or with a
+    special token's string, goes through the library whole.
     """
 
     def __init__(self, path: str, most_remembered: int = MOST_REMEMBERED):
@@ -55,32 +53,27 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.bound = re.compile("|".join([r" \s", *special]))
-        self.most = most_remembered
-        self.known: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+        letters, digits, white, self.odd = pretokens.char_classes()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = re.compile(f" ?[{letters}]+|'(?:[stmd]|re|ve|ll)| ?[{digits}]+| ?[^{white}{letters}{digits}]+|[{white}]+(?![^{white}])|[{white}]+")
+        self.memory = pretokens.WordMemory(self._merged, most_remembered)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _library(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """The ids as unsigned 32-bit little-endian numbers."""
-        if self.bound.search(text):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        known = self.known
-        try:
-            return self._encode([first])[0] + b"".join(map(known.__getitem__, words))
-        except KeyError:
-            pass
-        new = list({w for w in words if w not in known})
-        if len(known) + len(new) > self.most:
-            known.clear()
-            new = list(set(words))
-        found = dict(zip(new, self._encode([" " + w for w in new]), strict=True))
-        out = self._encode([first])[0] + b"".join([found[w] if w in found else known[w] for w in words])
-        known.update((w, x) for w, x in found.items() if len(w) <= LONGEST_REMEMBERED)
-        return out
+    def _merged(self, words: list[str]) -> list[bytes]:
+        """Ids of words. The vocabulary writes a space as \u0120 and ASCII letters as they are, so such words need merging only."""
+        plain = [w.isascii() and w.lstrip(" ").isalpha() for w in words]
+        others = iter(self._library([w for w, easy in zip(words, plain, strict=True) if not easy]))
+        return [array("I", [t.id for t in self.merge(w.replace(" ", "\u0120"))]).tobytes() if easy else next(others)
+                for w, easy in zip(words, plain, strict=True)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit little-endian numbers."""
+        words = [None if pretokens.left_to_library(t, self.odd, self.special) else self.words.findall(t) for t in texts]
+        known = self.memory.of(set().union(*filter(None, words)))
+        return [self._library([t])[0] if w is None else b"".join(map(known.__getitem__, w)) for t, w in zip(texts, words, strict=True)]
 
 
 class BitPlane:
@@ -209,48 +202,40 @@ class TokenFile:
 _encoders: dict[str, TokenEncoder] = {}
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ids): the token ids of every text with the end id, as 32-bit numbers. A null text is empty."""
-    docs.sparkSession.sparkContext.addFile(tokenizer_path)
-    name, end = os.path.basename(tokenizer_path), END_ID.to_bytes(4, "little")
+def _encoder(name: str) -> TokenEncoder:
+    """This worker's encoder for a tokenizer file that Spark has sent."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    if name not in _encoders:
+        _encoders[name] = TokenEncoder(SparkFiles.get(name))
+    return _encoders[name]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        if name not in _encoders:
-            _encoders[name] = TokenEncoder(SparkFiles.get(name))
-        encoder = _encoders[name]
-        for batch in batches:
-            ids = [encoder.encode(x.as_py()) + end for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["id", "ids"])
-
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "id bigint, ids binary")
 
+def _write(folder: str, tokenizer: str, file_tokens: int):
+    end = END_ID.to_bytes(4, "little")
 
-def _write(folder: str, file_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = open_store(folder)
         store.create_dir(path, recursive=True)
-        documents, texts, held, number = [], [], 0, 0
+        documents, encoded, held, number = [], [], 0, 0
 
         def written():
-            ids = np.frombuffer(b"".join(texts), "<u4")
-            sizes = np.array([len(x) // 4 for x in texts], np.int64)
-            texts.clear()
-            small = ids.astype(np.uint16) if ids.max() < 1 << 16 else ids
+            ids = np.concatenate(encoded)
             name = f"tokens-{uuid4().hex}.wt"
             with store.open_output_stream(f"{path}/{name}", compression=None) as out:
-                out.write(TokenFile(np.array(documents, np.int64), sizes, WaveletMatrix.of(small)).to_bytes())
+                out.write(TokenFile(np.array(documents, np.int64), np.array([len(x) for x in encoded], np.int64), WaveletMatrix.of(ids)).to_bytes())
             return pa.RecordBatch.from_pydict({"file": [name], "first": [documents[0]], "number": [number], "n_tokens": [len(ids)]})
 
         for batch in batches:
-            for doc, ids in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                documents.append(doc)
-                texts.append(ids.as_py())
-                held += len(texts[-1]) // 4
-                if held >= file_tokens:
-                    yield written()
-                    documents, held, number = [], 0, number + 1
+            keys = iter(batch.column(0).to_pylist())
+            for texts in pretokens.groups(x.as_py() for x in batch.column(1)):
+                for ids in _encoder(tokenizer).encode(texts):
+                    documents.append(next(keys))
+                    own = np.frombuffer(ids + end, "<u4")
+                    encoded.append(own.astype(np.uint16) if own.max() < 1 << 16 else own)
+                    held += len(own)
+                    if held >= file_tokens:
+                        yield written()
+                        documents, encoded, held, number = [], [], 0, number + 1
         if documents:
             yield written()
     return run
@@ -266,10 +251,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, id_col:
     are left out, as nothing could name their tokens. ``folder`` is shared by all
     executors, and ``tokenizer_path`` is readable by the Spark driver.
     """
-    encoded = ss.materialize(encode_documents(docs, tokenizer_path, id_col, text_col), "token-ids")
-    total = encoded.agg(F.coalesce(F.sum(F.octet_length("ids")), F.lit(0)) / 4).first()[0]
-    ordered = encoded.repartitionByRange(int(total // file_tokens) + 1, "id").sortWithinPartitions("id")
-    return ss.materialize(ordered.mapInArrow(_write(folder, file_tokens), "file string, first bigint, number bigint, n_tokens bigint"), "token-files")
+    docs.sparkSession.sparkContext.addFile(tokenizer_path)
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    ordered = rows.repartitionByRange(size // (4 * file_tokens) + 1, "id").sortWithinPartitions("id")
+    return ss.materialize(ordered.mapInArrow(_write(folder, os.path.basename(tokenizer_path), file_tokens),
+                                             "file string, first bigint, number bigint, n_tokens bigint"), "token-files")
 
 
 def file_starts(files: DataFrame) -> DataFrame:

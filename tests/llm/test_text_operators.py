@@ -26,6 +26,7 @@ from sirenspark.llm import (
     lm_scoring,
     minhash_groups,
     mixing,
+    pretokens,
     quality_rules,
     token_counts,
     warc,
@@ -279,10 +280,18 @@ def test_token_counts_equal_the_library(spark, odd_docs, no_docs, rng):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
-    library, counter = Tokenizer.from_file(path), token_counts.TokenCounter(path)
-    parts = [*map(chr, range(0x200)), "'s", "'LL", "  ", "the", "running", "<|endoftext|>", "é", "中", "🙂", json.dumps("x")]
-    for text in ["".join(rng.choices(parts, k=rng.randint(0, 15))) for _ in range(5_000)]:
-        assert counter.count(text) == len(library.encode(text, add_special_tokens=False)), repr(text)
+    library = Tokenizer.from_file(path)
+    parts = [*map(chr, range(0x200)), "'s", "'LL", "  ", "\u3000", "the", "running", "<|endoftext|>", "é", "中", "🙂", json.dumps("x"), "“so”", "–",
+             "ΟΔΟΣ", "Привет", "e\u0301", "한국", "\u1112\u1161", "ⅷ", "\u180e"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 15))) for _ in range(5_000)]
+    whole = [len(library.encode(text, add_special_tokens=False)) for text in texts]
+    for remembered in (400_000, 5):  # the second forgets its words with every group
+        counter = token_counts.TokenCounter(path, remembered)
+        got = [n for i in range(0, len(texts), 7) for n in counter.count(texts[i:i + 7])]
+        assert [(t, a, b) for t, a, b in zip(texts, got, whole, strict=True) if a != b] == []
+    quoted = "“The dog” – the café’s"
+    assert not pretokens.left_to_library(quoted, counter.odd, counter.special)
+    assert counter.count([quoted]) == [len(library.encode(quoted, add_special_tokens=False))]
     texts = {r.doc_id: r.text or "" for r in odd_docs.collect()}
     for r in token_counts.count_tokens(odd_docs, path).collect():
         n = len(library.encode(texts[r.doc_id], add_special_tokens=False))

@@ -21,9 +21,10 @@ def path():
 def test_ids_equal_the_library(path, remembered):
     draw = random.Random(1)
     encoder, library = token_files.TokenEncoder(path, remembered), Tokenizer.from_file(path)
-    parts = [" ", " ", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "\x85", "'s", "'", "the", "Running", "1234", "“quoted”", "é", "中文", "🙂", "<|endoftext|>", "--", "x" * 90]
-    for text in ["", " ", *("".join(draw.choices(parts, k=draw.randint(0, 15))) for _ in range(5_000))]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\xa0", "　", "\x1c", "\x85", "'s", "'", "the", "Running", "1234", "“quoted”", "'still", "ünï", "ⅷ", "²", "Привет", "́", "\u180e", "\u200b", "é", "中文", "🙂", "<|endoftext|>", "--", "x" * 90]
+    texts = ["", " ", *("".join(draw.choices(parts, k=draw.randint(0, 15))) for _ in range(5_000))]
+    for text, ids in zip(texts, [x for i in range(0, len(texts), 9) for x in encoder.encode(texts[i:i + 9])], strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("n, top", [(0, 5), (1, 1), (64, 2), (1000, 1), (1000, 7), (5000, 50257), (300, 70_000)])
