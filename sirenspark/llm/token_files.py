@@ -121,20 +121,20 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, own = [], ids
         for shift in range(max(1, int(ids.max(initial=0)).bit_length()) - 1, -1, -1):
-            bits = (own >> shift & 1).astype(bool)
+            bits = own & own.dtype.type(1 << shift) != 0
             planes.append(BitPlane.of(bits))
-            own = np.concatenate([own[~bits], own[bits]])
+            own = np.concatenate([own[np.flatnonzero(~bits)], own[np.flatnonzero(bits)]])
         return cls(planes, len(ids))
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.n, np.uint32)
+        out = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for shift, plane in enumerate(reversed(self.planes)):
             bits, above = plane.bits(), np.empty_like(out)
-            above[~bits] = out[:plane.zeros]
-            above[bits] = out[plane.zeros:] | np.uint32(1 << shift)
+            above[np.flatnonzero(~bits)] = out[:plane.zeros]
+            above[np.flatnonzero(bits)] = out[plane.zeros:] | out.dtype.type(1 << shift)
             out = above
-        return out
+        return out.astype(np.uint32)
 
     def access(self, at: np.ndarray) -> np.ndarray:
         """The ids at the given places."""
