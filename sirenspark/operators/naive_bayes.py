@@ -3,16 +3,16 @@
 A city's model is three small tables, keyed by city so one Spark job fits
 and applies every city's model:
 
-* ``classes(city, label, class_index, n_docs, log_prior, log_norm)``
+* ``classes(city, label, class_index, n_docs, log_prior, log_norm, smoothing)``
 * ``idf(city, bucket, doc_freq, idf)``  (buckets with doc_freq >= 5 only)
 * ``weights(city, label, bucket, weight)``  (sparse; a missing row is 0)
 
 With N training posts of a city, n[c] of class c, K classes, F buckets and
-smoothing 1:
+smoothing s (1 by default):
 
-    log_prior[c] = ln((n[c] + 1) / (N + K))
-    log_norm[c]  = ln(sum_j w[c, j] + F)
-    score[d, c]  = log_prior[c] + sum_j x[d, j] * (ln(w[c, j] + 1) - log_norm[c])
+    log_prior[c] = ln((n[c] + s) / (N + K * s))
+    log_norm[c]  = ln(sum_j w[c, j] + F * s)
+    score[d, c]  = log_prior[c] + sum_j x[d, j] * (ln(w[c, j] + s) - log_norm[c])
 
 The best score wins, the lowest class_index on a tie; class_index orders
 labels by falling n_docs, then label. These are exactly the values of Spark
@@ -32,6 +32,8 @@ from sirenspark.operators import features
 
 SMOOTHING = 1.0
 
+CLASS_COLUMNS = ["city", "label", "class_index", "n_docs", "log_prior", "log_norm", "smoothing"]
+
 # The weights are broadcast into scoring joins only up to this many rows
 # (about 30 bytes each); a larger model is joined by a shuffle on
 # (city, bucket, class), which adaptive execution splits if one is hot.
@@ -67,6 +69,11 @@ class CityModels:
             self._class_rows = self.classes.count()
         return self._class_rows
 
+    def small_classes(self, *columns: str) -> DataFrame:
+        """Columns of the class table, marked for broadcast if it is small."""
+        chosen = self.classes.select(*columns)
+        return F.broadcast(chosen) if self.class_rows() <= MAX_BROADCAST_CLASS_ROWS else chosen
+
 
 def fit_classes(train_posts: DataFrame, weights: DataFrame,
                 num_features: int = ff.NUM_FEATURES, smoothing: float = SMOOTHING) -> DataFrame:
@@ -86,7 +93,8 @@ def fit_classes(train_posts: DataFrame, weights: DataFrame,
                                            / (F.col("_n") + F.col("_k") * smoothing)))
             .withColumn("log_norm", F.log(F.coalesce(F.col("_wsum"), F.lit(0.0))
                                           + num_features * smoothing))
-            .select("city", "label", "class_index", "n_docs", "log_prior", "log_norm"))
+            .withColumn("smoothing", F.lit(float(smoothing)))
+            .select(*CLASS_COLUMNS))
 
 
 def fit_weights(train_posts: DataFrame, idf: DataFrame, key: list[str]) -> DataFrame:
@@ -115,25 +123,25 @@ def fit(train_posts: DataFrame, key: list[str], num_features: int = ff.NUM_FEATU
 
 def log_theta(models: CityModels) -> DataFrame:
     """Class term weights with smoothed log conditional probabilities:
-    log_theta = ln(weight + 1) - log_norm, for buckets with weight > 0."""
+    log_theta = ln(weight + smoothing) - log_norm, for buckets with weight > 0."""
     return (models.weights
-            .join(F.broadcast(models.classes.select("city", "label", "log_norm")), ["city", "label"])
+            .join(models.small_classes("city", "label", "log_norm", "smoothing"), ["city", "label"])
             .select("city", "label", "bucket", "weight",
-                    (F.log1p("weight") - F.col("log_norm")).alias("log_theta")))
+                    (F.log(F.col("weight") + F.col("smoothing")) - F.col("log_norm")).alias("log_theta")))
 
 
 def term_scores(models: CityModels) -> DataFrame:
     """What one occurrence of a bucket adds to a post: (city, bucket, class_index, value).
 
     A bucket has one row with a null class_index and its idf, and one row per
-    class that has a weight for it, with idf * ln(weight + 1). Classes without
-    a weight need no row."""
+    class that has a weight for it, with idf * ln(weight / smoothing + 1): how much
+    more the bucket speaks for the class than for one without a weight, which
+    needs no row."""
     idf = models.idf.where(F.col("idf") > 0).select("city", "bucket", "idf")
-    classes = models.classes.select("city", "label", "class_index")
-    if models.class_rows() <= MAX_BROADCAST_CLASS_ROWS:
-        classes = F.broadcast(classes)
+    classes = models.small_classes("city", "label", "class_index", "smoothing")
     weighted = (models.weights.join(classes, ["city", "label"]).join(idf, ["city", "bucket"])
-                .select("city", "bucket", "class_index", (F.col("idf") * F.log1p("weight")).alias("value")))
+                .select("city", "bucket", "class_index",
+                        (F.col("idf") * F.log1p(F.col("weight") / F.col("smoothing"))).alias("value")))
     plain = idf.select("city", "bucket", F.lit(None).cast("int").alias("class_index"), F.col("idf").alias("value"))
     return plain.unionByName(weighted)
 
@@ -147,7 +155,7 @@ def score(posts: DataFrame, models: CityModels, key: list[str], carry: list[str]
     margin (best minus runner-up; null with one class). Posts of cities
     without a model are dropped; a post without terms scores its priors.
 
-    The score is computed as log_prior - log_norm * sum(x) + sum(x * ln(w + 1)),
+    The score is computed as log_prior - (log_norm - ln(s)) * sum(x) + sum(x * ln(w / s + 1)),
     where only non-zero weights enter the last sum. Posts are read once and
     shuffled once, whole, by their key; their terms are expanded and summed
     after that, in place. The term table is broadcast after a row-count check,
@@ -167,7 +175,8 @@ def score(posts: DataFrame, models: CityModels, key: list[str], carry: list[str]
         F.map_from_entries(F.collect_list(of_class)).alias("_sums"))
     # One row per city, holding its classes.
     classes = models.classes.groupBy("city").agg(
-        F.collect_list(F.struct("class_index", "label", "log_prior", "log_norm")).alias("_classes"))
+        F.collect_list(F.struct("class_index", "label", "log_prior",
+                                (F.col("log_norm") - F.log("smoothing")).alias("log_norm"))).alias("_classes"))
     if models.class_rows() <= MAX_BROADCAST_CLASS_ROWS:
         classes = F.broadcast(classes)
     scores = F.transform("_classes", lambda c: F.struct(

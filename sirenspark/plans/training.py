@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenspark import session as ss
-from sirenspark.operators import evaluation, features, naive_bayes, records
+from sirenspark.functions import ids
+from sirenspark.operators import evaluation, features, naive_bayes, records, tuning
 from sirenspark.operators.naive_bayes import CityModels
 from sirenspark.plans import shared
 from sirenspark.sources import model_store
@@ -108,7 +109,7 @@ def scored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save every city's model; returns its class table."""
-    return train(spark, data_dir).models.classes
+    return train(spark, data_dir).models.classes.drop("smoothing")
 
 
 def evaluate_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,3 +190,11 @@ def top_terms_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = labelled_posts(spark, data_dir)
     return features.hash_collisions(posts.where(F.col("split") == "train"))
+
+
+def tune_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated accuracy of every smoothing and minimum document
+    frequency per city, with the best one marked for the next retraining."""
+    posts = labelled_posts(spark, data_dir).where(F.col("split") == "train")
+    fold = F.pmod(F.floor(ids.split_hash(*POST_KEY) / 100), F.lit(tuning.FOLDS)).cast("int")
+    return tuning.cross_validate(posts.withColumn("fold", fold), POST_KEY)

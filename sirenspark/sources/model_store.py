@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenspark.operators.naive_bayes import CityModels
+from sirenspark.operators.naive_bayes import CLASS_COLUMNS, CityModels
 
 TABLES = ("classes", "idf", "weights")
 
@@ -68,7 +68,7 @@ def current_versions(spark: SparkSession, model_dir: str) -> dict[str, int]:
 def load_table(spark: SparkSession, model_dir: str, name: str,
                versions: dict[str, int]) -> DataFrame:
     """Rows of table ``name`` for the given city versions (partition-pruned)."""
-    df = spark.read.parquet(f"{model_dir}/{name}")
+    df = spark.read.option("mergeSchema", name == "classes").parquet(f"{model_dir}/{name}")
     if not versions:
         return df.where(F.lit(False)).drop("version")
     cities_of = defaultdict(list)
@@ -84,7 +84,10 @@ def load_models(spark: SparkSession, model_dir: str, cities: list[str] | None =
     if cities is not None:
         versions = {c: v for c, v in versions.items() if c in set(cities)}
     t = {name: load_table(spark, model_dir, name, versions) for name in TABLES}
+    if "smoothing" not in t["classes"].columns:
+        t["classes"] = t["classes"].withColumn("smoothing", F.lit(1.0))
     return CityModels(
-        classes=t["classes"].select("city", "label", "class_index", "n_docs", "log_prior", "log_norm"),
+        # Models saved without their smoothing were fitted with 1.
+        classes=t["classes"].withColumn("smoothing", F.coalesce("smoothing", F.lit(1.0))).select(*CLASS_COLUMNS),
         idf=t["idf"].select("city", "bucket", "doc_freq", "idf"),
         weights=t["weights"].select("city", "label", "bucket", "weight"))
