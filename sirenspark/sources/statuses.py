@@ -81,12 +81,14 @@ def parse_payload(payload: Column | str) -> Column:
 def is_json_object(payload: Column | str) -> Column:
     """True when the payload is one strict JSON object, with nothing but white space around it.
 
-    The payload is read as the only element of an array of raw values, which
-    fails on anything after the closing brace and does not ask for types.
+    The payload is read as the first of two raw values in an array, which does
+    not ask for types. The second is the payload's own digest: a payload that
+    closes the array itself never gets to it.
     """
     c = F.col(payload) if isinstance(payload, str) else payload
-    alone = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", JSON_OPTIONS)
-    return F.coalesce(c.rlike(r"^[ \t\r\n]*\{") & (F.size(alone) == 1), F.lit(False))
+    digest = F.sha2(c, 256)
+    values = F.from_json(F.concat(F.lit("["), c, F.lit(',"'), digest, F.lit('"]')), "array<string>", JSON_OPTIONS)
+    return F.coalesce(c.rlike(r"^[ \t\r\n]*\{") & (F.size(values) == 2) & (F.get(values, F.lit(1)) == digest), F.lit(False))
 
 
 def created_at_utc(text: Column) -> Column:
@@ -114,8 +116,8 @@ def typed_status_columns(s: Column) -> list[Column]:
         s["extended_tweet"]["full_text"].alias("full_text"),
         s["user"]["id"].alias("user_id"),
         s["user"]["location"].alias("user_location"),
-        s["coordinates"]["coordinates"].getItem(0).alias("lon"),
-        s["coordinates"]["coordinates"].getItem(1).alias("lat"),
+        F.get(s["coordinates"]["coordinates"], F.lit(0)).alias("lon"),
+        F.get(s["coordinates"]["coordinates"], F.lit(1)).alias("lat"),
         F.coalesce(F.transform(s["entities"]["hashtags"], lambda h: h["text"]),
                    F.array().cast("array<string>")).alias("hashtags"),
     ]

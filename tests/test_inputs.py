@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sirenspark.plans import shared
+from sirenspark.sources import sinks
 from sirenspark.sources import statuses as st
 
 
@@ -22,6 +23,12 @@ from sirenspark.sources import statuses as st
     ('[{"id":1}]', False, None, None),
     ('"{}"', False, None, None),
     ("{}", True, None, None),
+    ('{"id":1}]', False, None, None),
+    ('{"id":1}] junk', False, None, None),
+    ('{"id":1},"x"] junk', False, None, None),
+    ('{"id":1,"coordinates":{"type":"Point","coordinates":[]}}', True, 1, None),
+    ('{"id":1,"coordinates":{"type":"Point","coordinates":[5.0]}}', True, 1, None),
+    ('{"id":1,"coordinates":null}', True, 1, None),
     ("", False, None, None),
 ])
 def test_a_payload_is_either_parsed_or_set_aside(spark, payload, valid, status_id, lang):
@@ -32,6 +39,13 @@ def test_a_payload_is_either_parsed_or_set_aside(spark, payload, valid, status_i
         assert (parsed[0].status_id, parsed[0].lang) == (status_id, lang)
 
 
+def test_archived_payloads_read_back_one_a_row(spark, tmp_path):
+    payloads = ['{"id":1,\n"lang":"en"}', '{"id":2}\r\n', '{"id":3,"text":"a\\nb"}']
+    sinks.append_json_lines(spark.createDataFrame([(p,) for p in payloads], "payload string"), "payload", str(tmp_path / "archive"))
+    parsed = st.parse_status_payloads(st.read_payload_files(spark, str(tmp_path / "archive"))).collect()
+    assert sorted((r.status_id, r.lang, r.text) for r in parsed) == [(1, "en", None), (2, None, None), (3, None, "a\nb")]
+
+
 def test_shared_tables_follow_their_inputs(spark, tmp_path):
     folder = str(tmp_path / "in")
 
