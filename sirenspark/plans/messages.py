@@ -9,7 +9,7 @@ from sirenspark import session as ss
 from sirenspark.operators import index as ix
 from sirenspark.operators import records, replay, reports
 from sirenspark.plans import feed, training
-from sirenspark.sources import labelled, sinks
+from sirenspark.sources import index_store, labelled, sinks
 from sirenspark.sources import messages as msg
 from sirenspark.sources import statuses as st
 from sirenspark.sources import tables as tb
@@ -54,14 +54,13 @@ def replay_labelled_files(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def backfill_index_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Classify every replayed line and fill an index with the documents;
-    rejected lines are written next to it with their reason."""
+    """Classify every replayed line and upsert the documents into an index;
+    rejected lines are added next to it with their reason."""
     out_dir = out_dir or ss.new_work_path(spark, "backfill")
     models = training.trained_models(spark, data_dir).models
     docs, rejects = replay.backfill_index(replayed(spark, data_dir), models)
-    sinks.write_table(rejects, f"{out_dir}/rejects")
-    sinks.write_table(docs.select(*ix.INDEX_COLUMNS), f"{out_dir}/index")
-    return spark.read.parquet(f"{out_dir}/index")
+    sinks.write_table(rejects, f"{out_dir}/rejects", mode="append")
+    return index_store.upsert(docs, f"{out_dir}/index").select(*ix.INDEX_COLUMNS)
 
 
 # ---- message log ------------------------------------------------------------
@@ -116,7 +115,7 @@ def incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_statuses_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Producer rows scored straight into index documents (no broker hop)."""
+    """Producer rows scored and upserted straight into an index (no broker hop)."""
     out_dir = out_dir or ss.new_work_path(spark, "statuses-index")
     models = training.trained_models(spark, data_dir).models
     rows = feed.ingested(spark, data_dir)
@@ -126,8 +125,7 @@ def classify_statuses_end_to_end(spark: SparkSession, data_dir: str, out_dir: st
     rows = ix.with_doc_id(rows)
     order = F.struct(F.col("received_at"), F.col("status_id"), F.col("number"))
     docs = ix.index_documents(rows, models, order, ["run_id", "number"])
-    sinks.write_table(docs.select(*ix.INDEX_COLUMNS), out_dir)
-    return spark.read.parquet(out_dir)
+    return index_store.upsert(docs, out_dir).select(*ix.INDEX_COLUMNS)
 
 
 def rejected_inputs_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ The message log is read as a stream (Kafka, or files of the same shape).
 Each micro-batch goes through the batch operators in ``foreachBatch``:
 decode, route each row to its own city's model, score, and append the
 batch's index changes (one row per doc_id, with its message-order key) to
-a change table. The index is read back as the last change per doc_id in
-message order.
+the index store. The index is read back as the last change per doc_id in
+message order; ``index_store.compact`` keeps that fast while the stream runs.
 
-Exactly-once without deleting anything: a batch that is retried after a
-crash appends the same rows again, and "last by message order" ignores
-exact repeats, so the index is the same. The checkpoint lives inside the
+Exactly-once without deleting anything: of a batch that is retried after a
+crash, readers take one complete attempt. The checkpoint lives inside the
 output folder, which ties the output to its checkpoint: a new output folder
 always starts a new stream.
 """
@@ -25,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sirenspark.operators import index as ix
 from sirenspark.operators.naive_bayes import CityModels
+from sirenspark.sources import index_store, model_store
 from sirenspark.sources import messages as msg
-from sirenspark.sources import model_store
 
 # The message shape of Spark's Kafka source.
 MESSAGE_SCHEMA = T.StructType([
@@ -59,10 +58,6 @@ def message_stream(spark: SparkSession, source: str | None = None, fmt: str = "p
     return reader.load(source)
 
 
-def changes_path(output_dir: str) -> str:
-    return f"{output_dir}/changes"
-
-
 def rejects_path(output_dir: str) -> str:
     return f"{output_dir}/rejects"
 
@@ -108,9 +103,8 @@ class IndexBatchWriter:
         # one entry per city
         versions = F.create_map(*[F.lit(x) for pair in self._versions.items() for x in pair]) if self._versions else F.lit(None).cast("map<string,bigint>")
         version = F.try_element_at(versions, F.col("location")).cast("bigint")
-        (docs.select("doc_id", "location", "content", "_order",
-                     F.lit(batch_id).cast("bigint").alias("batch_id"), version.alias("model_version"))
-         .write.mode("append").parquet(changes_path(self.output_dir)))
+        index_store.append(docs.select("doc_id", "location", "content", F.col("_order").alias("written"),
+                                       F.col("n_rows").alias("writes"), version.alias("model_version")), self.output_dir, batch_id)
         (ix.rejected(parsed, models)
          .select(*msg.RECORD_KEY, "timestamp", "reason", F.lit(batch_id).cast("bigint").alias("batch_id"))
          .write.mode("append").parquet(rejects_path(self.output_dir)))
@@ -135,10 +129,7 @@ def start_classify_stream(spark: SparkSession, messages: DataFrame, model_dir: s
 def read_index(spark: SparkSession, output_dir: str) -> DataFrame:
     """The index: per doc_id, location and content of its last change in
     message order. Repeated or re-run batches do not change it."""
-    changes = spark.read.parquet(changes_path(output_dir))
-    last = F.max_by(F.struct("location", "content"), F.col("_order"))
-    return (changes.groupBy("doc_id").agg(last.alias("_d"))
-            .select("doc_id", F.col("_d.location").alias("location"), F.col("_d.content").alias("content")))
+    return index_store.read(spark, output_dir).select(*ix.INDEX_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, output_dir: str) -> DataFrame:

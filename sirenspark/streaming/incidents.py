@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sirenspark.operators import incidents, ingest
 from sirenspark.operators.naive_bayes import CityModels
-from sirenspark.streaming import producer
+from sirenspark.sources import attempts
 
 
 @dataclass
@@ -36,7 +36,7 @@ class IncidentBatchWriter:
         posts = incidents.classified_posts(ingest.as_messages(passing.withColumn("number", F.lit(0)), keep=["created_at"]), self.models)
         (posts.withColumns({"attempt": F.lit(attempt), "day": F.to_date("received_at")})
          .write.mode("append").partitionBy("day").parquet(f"{self.output_dir}/posts"))
-        producer.list_attempt(batch.sparkSession, self.output_dir, batch_id, attempt)
+        attempts.list_attempt(batch.sparkSession, self.output_dir, batch_id, attempt)
 
 
 def start_incident_stream(spark: SparkSession, statuses: DataFrame, models: CityModels, capture_runs: DataFrame,
@@ -51,7 +51,7 @@ def start_incident_stream(spark: SparkSession, statuses: DataFrame, models: City
 def read_posts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Classified posts of all complete batches."""
     rows = spark.read.parquet(f"{output_dir}/posts")
-    return rows.join(producer.complete_attempts(spark, output_dir), "attempt", "left_semi").select(*incidents.POST_COLUMNS)
+    return rows.join(attempts.complete_attempts(spark, output_dir), "attempt", "left_semi").select(*incidents.POST_COLUMNS)
 
 
 def read_episodes(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tablecompare as tc
 from sirenspark import session as ss
 from sirenspark.operators import index as ix
 from sirenspark.plans import feed, reference_sql, training
+from sirenspark.sources import index_store
 from sirenspark.sources import tables as tb
 from sirenspark.streaming import classify, producer
 
@@ -115,7 +116,7 @@ def test_reload_picks_up_a_retrained_city_model(spark, tmp_path):
     model_store.save_models(fit("crash"), model_dir, version=2)
     writer(batch(2, dt.datetime(2026, 3, 1, 0, 1)), 1)
     changes = {r.batch_id: (r.content, r.model_version)
-               for r in spark.read.parquet(classify.changes_path(out)).collect()}
+               for r in index_store.changes_after(spark, out).collect()}
     assert changes == {0: ("fire", 1), 1: ("crash", 2)}
 
 
@@ -224,5 +225,5 @@ def test_each_document_carries_its_own_city_model_version(spark, tmp_path):
         [(f"{c}4C", 0, i, dt.datetime(2026, 3, 1), 0, c.encode(), f"{i};smoke in {c};NO".encode()) for i, c in enumerate("AB")],
         "topic string, partition int, offset bigint, timestamp timestamp, timestampType int, key binary, value binary")
     classify.IndexBatchWriter(model_dir, out, reload=True)(log, 0)
-    got = {r.location: r.model_version for r in spark.read.parquet(classify.changes_path(out)).collect()}
+    got = {r.location: r.model_version for r in index_store.changes_after(spark, out).collect()}
     assert got == {"A": 2, "B": 1}
