@@ -14,8 +14,6 @@ from sirenspark import session as ss
 
 #: Share of a site's pages above which a line is boilerplate.
 MOST_PAGES = 0.02
-#: Pages that must contain a line before it can be boilerplate.
-LEAST_PAGES = 5
 
 
 def url_host(url: Column) -> Column:
@@ -34,38 +32,38 @@ def _page_key(text: Column) -> Column:
     return F.when(text.isNotNull(), F.struct(F.xxhash64(F.lit(2), text), F.xxhash64(F.lit(3), text)))
 
 
-def drop_site_boilerplate(pages: DataFrame, host: Column, text_col: str = "text", *, most_pages: float = MOST_PAGES,
-                          least_pages: int = LEAST_PAGES) -> DataFrame:
+def drop_site_boilerplate(pages: DataFrame, host: Column, text_col: str = "text", *, most_pages: float = MOST_PAGES) -> DataFrame:
     """Rewrite ``text_col`` without its site's boilerplate lines.
 
     All columns and rows are kept; ``n_lines`` and ``n_dropped_lines`` are
     added (or replaced). Lines end at line feeds and are compared without
-    surrounding white space; blank lines always stay. A page whose whole text is
-    as frequent on the site as boilerplate is left as it is, since its lines
-    repeat a page. So are pages without a host. A null text stays
-    null, with no lines.
+    surrounding white space; blank lines always stay, and so do lines of a single
+    page, which repeat nothing. A page whose whole text is as frequent on the site
+    as boilerplate is left as it is, since its lines repeat a page. So are pages
+    without a host. A null text stays null, with no lines.
     """
     kept = [c for c in pages.columns if c not in ("n_lines", "n_dropped_lines")]
-    lines = F.split(F.col(text_col), "\n")
-    rows = pages.select(host.alias("_host"), F.array_append(F.array_distinct(F.transform(lines, _key)), _page_key(F.col(text_col))).alias("_keys")).where("_host is not null")
-    totals = rows.groupBy("_host").agg(F.count("*").alias("_pages"))
-    found = (rows.select("_host", F.explode("_keys").alias("_key")).where("_key is not null")
-             .groupBy("_host", "_key").agg(F.count("*").alias("_n")).where(F.col("_n") >= least_pages))
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("page"), host.alias("host"), F.col(text_col).alias("text"))
+    lines = F.split("text", "\n")
+    keys = F.array_append(F.array_distinct(F.transform(lines, _key)), _page_key(F.col("text")))
+    hosted = rows.select("host", keys.alias("keys")).where("host is not null")
+    totals = hosted.groupBy("host").agg(F.count("*").alias("pages"))
+    found = (hosted.select("host", F.explode("keys").alias("key")).where("key is not null")
+             .groupBy("host", "key").agg(F.count("*").alias("n")).where("n > 1"))
     # A site has at most (lines per page / most_pages) such lines, and 1 / most_pages such texts.
-    frequent = (found.join(totals, "_host").where(F.col("_n") > most_pages * F.col("_pages"))
-                .groupBy("_host").agg(F.collect_list("_key").alias("_frequent")))
+    frequent = (found.join(totals, "host").where(F.col("n") > most_pages * F.col("pages"))
+                .groupBy("host").agg(F.collect_list("key").alias("frequent")))
     frequent = ss.materialize(frequent, "boilerplate")
 
-    joined = pages.select("*", host.alias("_host")).join(frequent, "_host", "left")
-    stays = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_frequent", _key(x)), F.lit(False)))
-    cleaned = (joined.withColumn("_lines", F.when(F.col("_frequent").isNull(), lines).otherwise(stays))
-               .withColumn("_text", F.array_join("_lines", "\n"))
-               .withColumn("_copy", F.coalesce(F.array_contains("_frequent", _page_key(F.col(text_col))), F.lit(False))))
+    stays = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("frequent", _key(x)), F.lit(False)))
+    whole = F.coalesce(F.array_contains("frequent", _page_key(F.col("text"))), F.lit(False))
+    cleaned = rows.join(frequent, "host", "left").select(
+        "page", "text", F.when(F.col("frequent").isNull() | whole, lines).otherwise(stays).alias("left"))
     n = F.coalesce(F.size(lines), F.lit(0))
     return cleaned.select(
-        *[F.when(F.col("_copy"), F.col(c)).otherwise(F.col("_text")).alias(c) if c == text_col else F.col(c) for c in kept],
-        F.when(F.col(text_col).isNull(), 0).otherwise(n).alias("n_lines"),
-        F.when(F.col(text_col).isNull() | F.col("_copy"), 0).otherwise(n - F.size("_lines")).alias("n_dropped_lines"))
+        *[F.array_join("left", "\n").alias(c) if c == text_col else F.col("page")[c].alias(c) for c in kept],
+        F.when(F.col("text").isNull(), 0).otherwise(n).alias("n_lines"),
+        F.when(F.col("text").isNull(), 0).otherwise(n - F.size("left")).alias("n_dropped_lines"))
 
 
 def document_lines(spark, data_dir: str) -> DataFrame:

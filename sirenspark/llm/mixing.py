@@ -104,8 +104,8 @@ def domain_shares(features: DataFrame, model: DomainModel, labelled: DataFrame)
         for j, d in enumerate(model.domains)])
 
 
-def fit_rates(shares: DataFrame, targets: list[float], *, most_steps: int = MOST_STEPS, tolerance: float = TOLERANCE) -> Column:
-    """An expression over ``shares`` for each document's rate.
+def fit_rates(shares: DataFrame, targets: list[float], *, most_steps: int = MOST_STEPS, tolerance: float = TOLERANCE) -> tuple[Column, float]:
+    """An expression over ``shares`` for each document's rate, and the largest difference from a target that is left, as a share of all tokens.
 
     Minimizes the squared differences between expected and wanted domain
     tokens, each divided by the domain's tokens. Every step is one sum over
@@ -127,7 +127,7 @@ def fit_rates(shares: DataFrame, targets: list[float], *, most_steps: int = MOST
         rate = F.greatest(F.lit(0.0), rate - step)
         used = shares.withColumn("used", F.col("n_tokens") * rate)
         reached = list(used.agg(*[F.sum(F.col("used") * F.col(f"p{j}")) for j in k]).first())
-    return rate
+    return rate, max([abs(a - b) for a, b in zip(reached, wanted, strict=True)], default=0.0) / max(budget, 1.0)
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
@@ -136,17 +136,19 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 
     ``labelled`` is (id, domain); ``targets`` gives each domain's share of the
     tokens, which keep their overall number. Returns id_col, n_tokens, shares
-    (domain to share of the document) and rate. A null text has no tokens and
-    the domains' general shares. Domains that no document belongs to cannot
-    reach their target. Ids are unique.
+    (domain to share of the document), rate, and on every row ``missed``: by how much
+    the domain furthest from its target misses it, as a share of all tokens. It
+    exceeds the tolerance if no rates reach the targets, as for a domain that no
+    document belongs to. A null text has no tokens and the domains' general shares.
+    Ids are unique.
     """
     domains = sorted(targets)
     features = ss.materialize(document_features(docs, id_col, text_col), "features")
     model = fit_domains(features, labelled, domains)
     shares = ss.materialize(domain_shares(features, model, labelled), "shares")
-    rate = fit_rates(shares, [targets[d] for d in domains])
+    rate, missed = fit_rates(shares, [targets[d] for d in domains])
     named = F.create_map(*[x for j, d in enumerate(domains) for x in (F.lit(d), F.col(f"p{j}"))])
-    return shares.select(F.col("id").alias(id_col), "n_tokens", named.alias("shares"), rate.alias("rate"))
+    return shares.select(F.col("id").alias(id_col), "n_tokens", named.alias("shares"), rate.alias("rate"), F.lit(missed).alias("missed"))
 
 
 def quality_domains(labels: DataFrame) -> DataFrame:

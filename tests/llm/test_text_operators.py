@@ -138,6 +138,10 @@ def test_boilerplate_goes_from_its_site_only(spark, odd_docs, no_docs):
         spark.createDataFrame(rows, "doc_id bigint, text string, site string"), F.col("site"), most_pages=0.5).collect()}
     assert got[3].text == "text 3\n\nbody 3" and got[3].n_dropped_lines == 1
     assert got[95].n_dropped_lines == got[99].n_dropped_lines == 0  # rare on its site; no site
+    small = [(i, f"menu\nsmall {i}", "d") for i in range(4)] + [(9, "alone\nhere", "e")]
+    kept = {r.doc_id: r.text for r in line_dedup.drop_site_boilerplate(
+        spark.createDataFrame([(*r, "clash", 1) for r in small], "doc_id bigint, text string, site string, host string, page int"), F.col("site")).collect()}
+    assert kept == {i: f"small {i}" for i in range(4)} | {9: "alone\nhere"}
     assert got[200].text == "the same page\nin full"  # repeats a page, not boilerplate
     assert line_dedup.drop_site_boilerplate(odd_docs, F.col("source")).count() == odd_docs.count()
     assert line_dedup.drop_site_boilerplate(no_docs, F.col("source")).count() == 0
@@ -248,6 +252,13 @@ def test_other_languages_leave_verdicts_unchanged(spark, rng, most):
     assert alone == among and not alone[60][0] and alone[0][0]
 
 
+def test_one_more_text_does_not_change_the_judge(spark, rng):
+    rows = [(i, prose(rng, 200), "en") for i in range(300)] + [(1000 + i, prose(rng, 200, "klmnop"), "xx") for i in range(50)]
+    fewer, more = ({r.doc_id: r.perplexity for r in quality_rules.quality_rules(
+        spark.createDataFrame(x, "doc_id bigint, text string, lang string")).where("doc_id >= 1000").collect()} for x in (rows[:-1], rows))
+    assert all(more[i] == pytest.approx(p, rel=0.1) for i, p in fewer.items())
+
+
 def test_kneser_ney_probabilities_sum_to_one(rng):
     codes = np.array([rng.randrange(5) << 18 | rng.randrange(5) << 12 | rng.randrange(5) << 6 | rng.randrange(5) for _ in range(900)], np.int32)
     model = quality_rules.fit_kneser_ney(*np.unique(codes, return_counts=True))
@@ -313,6 +324,9 @@ def test_rates_reach_the_targets(spark, rng, odd_docs, no_docs):
         tokens[domains[r.doc_id]] += r.rate * r.n_tokens
     total = sum(tokens.values())
     assert [tokens[d] / total for d in ("good", "low", "toxic")] == pytest.approx([0.9, 0.1, 0.0], abs=0.03)
+    assert {r.missed for r in rows} == {rows[0].missed} and rows[0].missed <= mixing.TOLERANCE
+    missed = mixing.mix_to_targets(docs, labels, {"good": 0.5, "absent": 0.5}).first().missed
+    assert missed == pytest.approx(0.5, abs=0.01)
     assert mixing.mix_to_targets(no_docs, labels, mixing.TARGETS).count() == 0
     assert mixing.mix_to_targets(odd_docs.dropDuplicates(["doc_id"]), labels.limit(0), mixing.TARGETS).count() == 31
 
