@@ -175,6 +175,56 @@ def test_scores_are_exact_for_the_base_and_a_probability(spark, odd_docs, no_doc
     assert lm_scoring.score_texts(no_docs, held).count() == 0
 
 
+def test_word_order_and_length_count(spark, rng):
+    """Made-up sentences of fixed phrases: their reverse is less likely, and a longer new word less likely than a shorter one."""
+    phrases = [prose(rng, 6, "abcdefghijklmnop") for _ in range(30)]
+    texts = [" ".join(rng.choices(phrases, k=20)) for _ in range(150)]
+    odd = ["q" * n for n in (5, 400, 800, 3_200)]
+    rows = [(i, t, False) for i, t in enumerate(texts)] + [(1000, texts[0], True), (1001, " ".join(texts[0].split()[::-1]), True)]
+    rows += [(2000 + i, t, True) for i, t in enumerate(odd)]
+    got = {r.doc_id: r for r in lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, held boolean"), F.col("held")).collect()}
+    assert got[1000].score > 0.5 * got[1001].score and got[1000].score > 0.7 * got[1000].base_score
+    assert got[2000].score > got[2001].score > 1.5 * got[2002].score > 4 * got[2003].score
+    assert got[1000].n_tokens == got[1001].n_tokens == 121
+
+
+def test_word_mixer_equals_plain_python():
+    """Codes, contexts and mixing of a few tokens, one bit at a time."""
+    draw = np.random.default_rng(2)
+    tokens = draw.integers(-2**62, 2**62, 12)[draw.integers(0, 5, 12)]
+    tokens[[6, 11]] = 0
+    firsts = np.array([0, 7, 12])
+    logits, weights = draw.normal(size=lm_scoring._WORD_SLOTS).astype(np.float32), draw.normal(size=(3, lm_scoring._WORD_GATES)).astype(np.float32)
+    code, got = lm_scoring.code_log_probability((logits, weights), tokens, firsts)
+    planes = list(lm_scoring.WordBits(tokens, firsts).planes())
+    for j, token in enumerate(tokens.tolist()):
+        assert code[j] == (token % 2**64) >> 52
+        want = 0.0
+        for i, (slots, _) in enumerate(planes):
+            x = [float(logits[s[j]]) for s in slots]
+            z = sum(a * float(w) for a, w in zip(x, weights[:, 4 * i + 3], strict=True))
+            bit = code[j] >> (11 - i) & 1
+            want -= math.log1p(math.exp(-min(12, max(-12, z if bit else -z))))
+        assert got[j] == pytest.approx(want, rel=1e-4)
+    starts = [s[:, 0].tolist() == s[:, 7].tolist() for s, _ in planes[:1]]
+    assert starts == [True]  # no context reaches into the text before
+
+
+def test_shares_adapt_and_stay_in_logarithms():
+    start, firsts = np.array([0.5, 0.3, 0.2]), np.array([0, 3, 5])
+    logp = np.array([[-2.0, -np.inf, -1.0, -3.0, -5.0], [-np.inf, -9000.0, -np.inf, -np.inf, -4.0], [-np.inf, -np.inf, -0.5, -np.inf, -2.0]])
+    got, want = lm_scoring.mixed_log_probability(logp, firsts, start), []
+    for a, b in ((0, 3), (3, 5)):
+        seen = np.zeros(3)
+        for j in range(a, b):
+            share = (lm_scoring.PATIENCE * start + seen) / (lm_scoring.PATIENCE + j - a)
+            top = logp[:, j].max()
+            want.append(top + math.log((share * np.exp(logp[:, j] - top)).sum()))
+            own = start * np.exp(logp[:, j] - top)
+            seen += own / own.sum()
+    assert got == pytest.approx(want)
+
+
 def test_mixer_probabilities_sum_to_at_most_one(rng):
     words = pa.array([a.encode() for n in range(3) for a in map("".join, itertools.product("ab", repeat=n))], pa.binary())
     bits = lm_scoring.Bits(words)
