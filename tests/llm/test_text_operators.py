@@ -194,20 +194,25 @@ def test_word_mixer_equals_plain_python():
     tokens = draw.integers(-2**62, 2**62, 12)[draw.integers(0, 5, 12)]
     tokens[[6, 11]] = 0
     firsts = np.array([0, 7, 12])
-    logits, weights = draw.normal(size=lm_scoring._WORD_SLOTS).astype(np.float32), draw.normal(size=(3, lm_scoring._WORD_GATES)).astype(np.float32)
-    code, got = lm_scoring.code_log_probability((logits, weights), tokens, firsts)
-    planes = list(lm_scoring.WordBits(tokens, firsts).planes())
-    for j, token in enumerate(tokens.tolist()):
-        assert code[j] == (token % 2**64) >> 52
+    counts = draw.poisson(2, (lm_scoring._WORD_GROUPS, 16))
+    weights = draw.normal(size=(3, lm_scoring._WORD_GATES)).astype(np.float32)
+    code, got = lm_scoring.code_log_probability((lm_scoring.bit_logits(counts).reshape(-1), weights), tokens, firsts, size=5)
+    fours = list(lm_scoring.WordBits(tokens, firsts).fours())
+    for t, token in enumerate(tokens.tolist()):
+        assert code[t] == (token % 2**64) >> 52
         want = 0.0
-        for i, (slots, _) in enumerate(planes):
-            x = [float(logits[s[j]]) for s in slots]
-            z = sum(a * float(w) for a, w in zip(x, weights[:, 4 * i + 3], strict=True))
-            bit = code[j] >> (11 - i) & 1
-            want -= math.log1p(math.exp(-min(12, max(-12, z if bit else -z))))
-        assert got[j] == pytest.approx(want, rel=1e-4)
-    starts = [s[:, 0].tolist() == s[:, 7].tolist() for s, _ in planes[:1]]
-    assert starts == [True]  # no context reaches into the text before
+        for i in range(12):
+            groups, value = fours[i // 4]
+            known, z = int(value[t]) >> 4 - i % 4, 0.0
+            seen = []
+            for g in groups:
+                both = [sum(int(counts[g[t], v]) for v in range(16) if v >> 3 - i % 4 == known << 1 | b) for b in (0, 1)]
+                seen.append(math.log((both[1] + 0.1) / (both[0] + 0.1)))
+            gate = 4 * i + 2 * (abs(seen[1]) > 1e-6) + (abs(seen[2]) > 1e-6)
+            z = min(12, max(-12, sum(x * float(w[gate]) for x, w in zip(seen, weights, strict=True))))
+            want -= math.log1p(math.exp(-z if int(code[t]) >> 11 - i & 1 else z))
+        assert got[t] == pytest.approx(want, rel=1e-3)
+    assert all(g[0] == g[7] for g in fours[0][0])  # no context reaches into the text before
 
 
 def test_shares_adapt_and_stay_in_logarithms():
