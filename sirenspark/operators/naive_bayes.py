@@ -24,7 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenspark.functions import features as ff
@@ -81,6 +81,12 @@ def fit_classes(train_posts: DataFrame, weights: DataFrame,
 
     It has one row per city and label, so its per-city window is tiny."""
     counts = train_posts.groupBy("city", "label").agg(F.count(F.lit(1)).alias("n_docs"))
+    return class_table(counts, weights, num_features, smoothing)
+
+
+def class_table(counts: DataFrame, weights: DataFrame,
+                num_features: int = ff.NUM_FEATURES, smoothing: float = SMOOTHING) -> DataFrame:
+    """Class table from the number of posts (n_docs) per city and label."""
     per_city = Window.partitionBy("city")
     totals = weights.groupBy("city", "label").agg(F.sum("weight").alias("_wsum"))
     order = Window.partitionBy("city").orderBy(F.col("n_docs").desc(), F.col("label"))
@@ -146,26 +152,27 @@ def term_scores(models: CityModels) -> DataFrame:
     return plain.unionByName(weighted)
 
 
-def score(posts: DataFrame, models: CityModels, key: list[str], carry: list[str]) -> DataFrame:
-    """Score every post with its own city's model.
+def ranked_classes(posts: DataFrame, models: CityModels, key: list[str], carry: list[str],
+                   judges: Column | None = None) -> DataFrame:
+    """key, carry, city and ``ranked``: every class of the model as (score, order, label), best first.
 
-    ``posts`` has ``key`` (unique per post and city), ``city``, ``tf`` and
-    ``carry`` columns. Returns key, carry, city, predicted (label), prediction
-    (class_index), score (best), probability (softmax of the best) and
-    margin (best minus runner-up; null with one class). Posts of cities
-    without a model are dropped; a post without terms scores its priors.
+    ``judges`` is an array of the models (values of their ``city`` column) that
+    judge a post, by default its own city's; the result has one row for each.
+    Posts without a model are dropped; a post without terms scores its priors.
 
     The score is computed as log_prior - (log_norm - ln(s)) * sum(x) + sum(x * ln(w / s + 1)),
     where only non-zero weights enter the last sum. Posts are read once and
-    shuffled once, whole, by their key; their terms are expanded and summed
-    after that, in place. The term table is broadcast after a row-count check,
-    else joined by a shuffle on (city, bucket).
+    shuffled once, whole, by their key; they are copied for their judges and their
+    terms are expanded and summed after that, in place. The term table is broadcast
+    after a row-count check, else joined by a shuffle on (city, bucket).
     """
     terms = term_scores(models)
     if models.weight_rows() <= MAX_BROADCAST_WEIGHT_ROWS:
         terms = F.broadcast(terms)
     post = [*key, *carry, "city"]
-    sums = (posts.select(*post, "tf").repartition(*key)
+    own = F.array("city") if judges is None else judges
+    sums = (posts.select(*key, *carry, "tf", own.alias("_judges")).repartition(*key)
+            .select(*key, *carry, "tf", F.explode("_judges").alias("city"))
             .select(*post, F.inline_outer("tf"))
             .join(terms, ["city", "bucket"], "left")
             .groupBy(*post, "class_index").agg(F.sum(F.col("tf") * F.col("value")).alias("_sum")))
@@ -183,12 +190,29 @@ def score(posts: DataFrame, models: CityModels, key: list[str], carry: list[str]
         (c["log_prior"] - c["log_norm"] * F.col("_x")
          + F.coalesce(F.try_element_at("_sums", c["class_index"]), F.lit(0.0))).alias("score"),
         (-c["class_index"]).alias("order"), c["label"].alias("label")))
-    ranked = per_post.join(classes, "city").select(*post, F.sort_array(scores, asc=False).alias("_ranked"))
-    best = F.col("_ranked")[0]
-    total = F.aggregate("_ranked", F.lit(0.0), lambda z, c: z + F.exp(c["score"] - best["score"]))
-    return ranked.select(*post, best["label"].alias("predicted"), (-best["order"]).alias("prediction"),
-                         best["score"].alias("score"), (F.lit(1.0) / total).alias("probability"),
-                         (best["score"] - F.get("_ranked", F.lit(1))["score"]).alias("margin"))
+    return per_post.join(classes, "city").select(*post, F.sort_array(scores, asc=False).alias("ranked"))
+
+
+def best_probability() -> Column:
+    """Softmax of the best class in ``ranked``."""
+    best = F.col("ranked")[0]["score"]
+    return F.lit(1.0) / F.aggregate("ranked", F.lit(0.0), lambda z, c: z + F.exp(c["score"] - best))
+
+
+def score(posts: DataFrame, models: CityModels, key: list[str], carry: list[str],
+          judges: Column | None = None) -> DataFrame:
+    """Score every post with its own city's model, or with each of its ``judges``.
+
+    ``posts`` has ``key`` (unique per post), ``city``, ``tf`` and ``carry``
+    columns. Returns key, carry, city (of the model), predicted (label), prediction
+    (class_index), score (best), probability (softmax of the best) and
+    margin (best minus runner-up; null with one class). See ``ranked_classes``.
+    """
+    ranked = ranked_classes(posts, models, key, carry, judges)
+    best = F.col("ranked")[0]
+    return ranked.select(*key, *carry, "city", best["label"].alias("predicted"), (-best["order"]).alias("prediction"),
+                         best["score"].alias("score"), best_probability().alias("probability"),
+                         (best["score"] - F.get("ranked", F.lit(1))["score"]).alias("margin"))
 
 
 def top_terms_per_class(models: CityModels, train_posts: DataFrame, k: int = 10,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sirenspark import session as ss
 from sirenspark.functions import ids
-from sirenspark.operators import evaluation, features, naive_bayes, records, tuning
+from sirenspark.operators import evaluation, features, naive_bayes, records, resampling, tuning
 from sirenspark.operators.naive_bayes import CityModels
 from sirenspark.plans import shared
 from sirenspark.sources import model_store
@@ -198,3 +198,16 @@ def tune_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = labelled_posts(spark, data_dir).where(F.col("split") == "train")
     fold = F.pmod(F.floor(ids.split_hash(*POST_KEY) / 100), F.lit(tuning.FOLDS)).cast("int")
     return tuning.cross_validate(posts.withColumn("fold", fold), POST_KEY)
+
+
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled posts whose label is contradicted by a model trained without
+    them, for people to check before the next training."""
+    return resampling.suspect_labels(labelled_posts(spark, data_dir), POST_KEY)
+
+
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of each city's model by its number of training posts,
+    to see where labelling more posts pays."""
+    return resampling.learning_curve(labelled_posts(spark, data_dir), POST_KEY,
+                                     F.pmod(ids.split_hash(*POST_KEY), F.lit(100)))

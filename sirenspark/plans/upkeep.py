@@ -50,7 +50,6 @@ def cross_city_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     trained = training.trained_models(spark, data_dir)
     cities = [F.lit(r.city) for r in trained.models.cities().collect()]  # one row per city
     models = F.array(*cities) if cities else F.array().cast("array<string>")
-    posts = (trained.posts.where("split = 'test'").withColumn("post_city", F.col("city"))
-             .withColumn("city", F.explode(models)))
-    scored = naive_bayes.score(posts, trained.models, training.POST_KEY, carry=["post_city", "label"])
+    posts = trained.posts.where("split = 'test'").withColumn("post_city", F.col("city"))
+    scored = naive_bayes.score(posts, trained.models, training.POST_KEY, carry=["post_city", "label"], judges=models)
     return evaluation.cross_city_accuracy(scored)
