@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenspark import session as ss
-from sirenspark.operators import evaluation, naive_bayes, upkeep
+from sirenspark.operators import evaluation, naive_bayes, provenance, upkeep
 from sirenspark.plans import messages, training
 from sirenspark.sources import sinks
 from sirenspark.sources import tables as tb
@@ -45,6 +45,12 @@ def model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
                                  tb.read_table(spark, data_dir, tb.MODEL_CLASSES))
 
 
+def model_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model in force when each logged message was written, to
+    trace wrong labels back to a training."""
+    return provenance.model_in_force(tb.read_table(spark, data_dir, tb.MESSAGES), tb.read_table(spark, data_dir, tb.MODEL_SAVES))
+
+
 def cross_city_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of every city's model on every city's held-out posts."""
     trained = training.trained_models(spark, data_dir)
