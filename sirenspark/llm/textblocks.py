@@ -8,8 +8,9 @@ depend on the bytes alone, so all tasks of a job agree on them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,15 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def frees_memory(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Give freed Arrow memory back to the system at the end of a task: its process lives on beside those of later tasks."""
+    @wraps(run)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+    return task
+
+
 @dataclass
 class Block:
     """Consecutive rows of a batch: their text bytes, end to end, and where each text starts."""
