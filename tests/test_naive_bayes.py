@@ -60,6 +60,13 @@ def test_city_without_model_is_not_scored(spark):
     assert naive_bayes.score(q, models, KEY, carry=[]).count() == 0
 
 
+def test_tasks_score_a_bounded_number_of_posts(spark, monkeypatch):
+    monkeypatch.setattr(naive_bayes, "TASK_POSTS", 10)
+    posts = spark.range(1000).select(F.lit("t.csv").alias("file_name"), F.col("id").alias("line_no"))
+    parts = [r["count"] for r in naive_bayes.deal(posts, KEY).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 1000 and max(parts) < 40      # about 10 each, as a hash deals them
+
+
 def test_parity_with_spark_ml(spark, sf_small):
     trained = training.trained_models(spark, sf_small)
     city = sorted(r.city for r in trained.models.classes.select("city").distinct().collect())[0]
