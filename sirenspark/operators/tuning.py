@@ -87,7 +87,7 @@ def cross_validate(posts: DataFrame, key: list[str], smoothings: tuple[float, ..
 
     post = [*key, "city", "label", "held"]
     every = [f"v{i}" for i in range(len(settings))]
-    sums = (posts.withColumnRenamed("fold", "held").repartition(*key).select(*post, F.inline_outer("tf"))
+    sums = (nb.deal(posts.withColumnRenamed("fold", "held"), key).select(*post, F.inline_outer("tf"))
             .join(terms, ["city", "held", "bucket"], "left").groupBy(*post, "class_index")
             .agg(F.array(*[F.coalesce(F.sum(F.col("tf") * F.col(v)), F.lit(0.0)) for v in every]).alias("sums")))
     per_post = sums.groupBy(*post).agg(
