@@ -37,8 +37,6 @@ TABLE_BITS = 20
 CODE_BITS = 12
 #: Slots of the tables for contexts of one and of two words.
 WORD_TABLE_BITS = 20
-#: Every so many words of a training text teach the weights; all are counted.
-WEIGHT_STRIDE = 8
 #: Characters each predictor sees; the last sees the whole word so far.
 CONTEXTS = (1, 2, 3, 4, None)
 #: Text bytes in a block of documents.
@@ -286,23 +284,24 @@ def first_word_weights() -> np.ndarray:
     return np.tile(np.array([[1.0, 0.4, 0.5, 0.2], [0.0, 0.0, 0.6, 0.3], [0.0, 0.6, 0.0, 0.6]]), CODE_BITS)
 
 
-def _teach(weights: np.ndarray, counts: np.ndarray, bits: WordBits, rate: float = 0.02) -> None:
-    """Move the weights towards what would have predicted the tokens better from the counts so far."""
-    for j, (groups, value) in enumerate(bits.fours()):
-        # Per predictor, how often each value of the first one, two, three and four bits occurred.
-        sums = [[counts[g]] for g in groups]
-        for own in sums:
-            for _ in range(3):
-                own.insert(0, own[0][:, 0::2] + own[0][:, 1::2])
-        row = np.arange(len(value))
-        for i in range(4):
-            first, bit = value >> 4 - i << 1, value >> 3 - i & 1
-            x = [_logit(own[i][row, first + 1], own[i][row, first]) for own in sums]
-            gate = _word_gates(4 * j + i, x)
-            error = bit - 1 / (1 + np.exp(-np.clip(sum(w[gate] * a for w, a in zip(weights, x, strict=True)), -12, 12)))
-            n = np.maximum(1, np.bincount(gate, minlength=_WORD_GATES))
-            for w, a in zip(weights, x, strict=True):
-                w += rate * np.bincount(gate, error * a, minlength=_WORD_GATES) / n
+def _teach(weights: np.ndarray, counts: np.ndarray, bits: WordBits, rate: float = 0.02, size: int = 1 << 14) -> None:
+    """Move the weights towards what would have predicted the tokens better from the counts so far.
+
+    Every ``size`` tokens move them once for each bit."""
+    logits = bit_logits(counts).reshape(-1)
+    for j, (groups, values) in enumerate(bits.fours()):
+        for first in range(0, len(values), size):
+            own = slice(first, first + size)
+            value, base = values[own], [g[own] * 16 for g in groups]
+            for i in range(4):
+                place, bit = 1 << i | value >> 4 - i, value >> 3 - i & 1
+                x = [logits.take(b + place) for b in base]
+                gate = _word_gates(4 * j + i, x)
+                z = sum(w.take(gate) * a for w, a in zip(weights, x, strict=True))
+                error = bit - 1 / (1 + np.exp(-np.clip(z, -12, 12)))
+                n = np.maximum(1, np.bincount(gate, minlength=_WORD_GATES))
+                for w, a in zip(weights, x, strict=True):
+                    w += rate * np.bincount(gate, error * a, minlength=_WORD_GATES) / n
 
 
 _WORD_PART = 1 << 12
@@ -318,7 +317,7 @@ def _learn_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, _, tokens, firsts = _tokens(block)
             at = np.flatnonzero(np.repeat(~rows.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(firsts)))
             if learnt:
-                _teach(weights, counts, WordBits(tokens, firsts, at[::WEIGHT_STRIDE]))
+                _teach(weights, counts, WordBits(tokens, firsts, at))
             for groups, value in WordBits(tokens, firsts, at).fours():
                 for own in groups:
                     np.add.at(flat, own * 16 + value, 1)
