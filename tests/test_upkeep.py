@@ -60,3 +60,24 @@ def test_alternative_models_take_more_than_100_labels(spark, kind, monkeypatch):
     report = alt_models.fit_and_evaluate(posts, naive_bayes.fit(posts, ["file_name", "line_no"]), kind)
     assert [(r["split"], r["n_posts"]) for r in report] == [("train", 505)]
     assert report[0]["n_correct"] >= 5
+
+
+@pytest.mark.parametrize("penalty", [0.3, 0.02])
+def test_logistic_model_equals_a_fit_on_all_features(spark, sf_small, penalty, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
+
+    monkeypatch.setattr(alt_models, "LR_REG", penalty)
+    t = training.trained_models(spark, sf_small)
+    city = t.models.classes.groupBy("city").count().orderBy("count", "city").collect()[-1]["city"]
+    data = alt_models.city_features(t.posts, t.models, city)
+    train = data.where("split = 'train' and label_index is not null").select("features", "label_index").cache()
+    whole = LogisticRegression(labelCol="label_index", family="multinomial", maxIter=alt_models.LR_MAX_ITER,
+                               regParam=penalty, elasticNetParam=alt_models.LR_ELASTIC_NET).fit(train)
+    slicer, model = alt_models.fit_city("logistic", train).stages
+    got, want = model.coefficientMatrix.toArray(), whole.coefficientMatrix.toArray()
+    kept = slicer.getIndices()
+    assert len(kept) < want.shape[1] / 10
+    assert abs(got - want[:, kept]).max() < 1e-3
+    want[:, kept] = 0
+    assert abs(want).max() < 1e-3
+    assert abs(model.interceptVector.toArray() - whole.interceptVector.toArray()).max() < 1e-2
