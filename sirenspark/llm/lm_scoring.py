@@ -309,18 +309,28 @@ _WORD_PART = 1 << 12
 
 @tb.frees_memory
 def _learn_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the bits of all training texts, and learn the weights from what was counted before each block."""
+    """Count the bits of all training texts, and learn the weights from every token by what was counted before its block."""
     counts, weights, learnt = np.zeros((_WORD_GROUPS, 16), np.int64), first_word_weights(), 0
     flat, codec = counts.reshape(-1), pa.Codec("zstd")
+
+    def count(tokens: np.ndarray, firsts: np.ndarray, chosen: np.ndarray) -> None:
+        for groups, value in WordBits(tokens, firsts, chosen).fours():
+            for own in groups:
+                np.add.at(flat, own * 16 + value, 1)
+
     for batch in batches:
         for rows, block in _unpacked(batch.column(0)):
             _, _, tokens, firsts = _tokens(block)
             at = np.flatnonzero(np.repeat(~rows.column(1).to_numpy(zero_copy_only=False).astype(bool), np.diff(firsts)))
-            if learnt:
-                _teach(weights, counts, WordBits(tokens, firsts, at))
-            for groups, value in WordBits(tokens, firsts, at).fours():
-                for own in groups:
-                    np.add.at(flat, own * 16 + value, 1)
+            if not learnt:  # nothing was counted before, so each half teaches from the counts of the other
+                half = len(at) // 2
+                count(tokens, firsts, at[half:])
+                _teach(weights, counts, WordBits(tokens, firsts, at[:half]))
+                flat[:] = 0
+                count(tokens, firsts, at[:half])
+                learnt, at = half, at[half:]
+            _teach(weights, counts, WordBits(tokens, firsts, at))
+            count(tokens, firsts, at)
             learnt += len(at)
     if learnt:
         yield pa.RecordBatch.from_pydict({"part": [-1], "counts": [(np.append(weights.reshape(-1), 1.0) * learnt).tobytes()]})

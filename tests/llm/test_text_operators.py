@@ -188,6 +188,17 @@ def test_word_order_and_length_count(spark, rng):
     assert got[1000].n_tokens == got[1001].n_tokens == 121
 
 
+def test_every_training_token_is_counted_and_teaches_the_word_weights():
+    # made-up text, small enough to be a task's only block
+    rows = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "held_out": [False, True, False], "text": ["red fox runs home " * 50, "not seen", "red fox runs away"]})
+    out = list(lm_scoring._learn_words(iter([pa.RecordBatch.from_pydict({"texts": [lm_scoring._packed(rows)]})])))
+    *total, n = np.frombuffer(out[0]["counts"][0].as_buffer(), np.float64)
+    assert out[0]["part"][0].as_py() == -1 and n == 201 + 5
+    assert not np.allclose(np.array(total) / n, lm_scoring.first_word_weights().reshape(-1))
+    plain = np.frombuffer(pa.Codec("zstd").decompress(out[1]["counts"][0].as_buffer(), 128 * lm_scoring._WORD_PART), np.int64)
+    assert plain[:16].sum() == n
+
+
 def test_word_mixer_equals_plain_python():
     """Codes, contexts and mixing of a few tokens, one bit at a time."""
     draw = np.random.default_rng(2)
