@@ -1,31 +1,35 @@
 """Document quality rules: repetition counts and n-gram perplexity bands.
 
 Perplexity comes from a character model with modified Kneser-Ney smoothing,
-one per language. Spark counts the n-grams of all texts; each language's
-model is kept as sorted arrays of n-gram codes with their probabilities.
-A character is one of 64 symbols, so a code of four has 24 bits and a model
-has at most 2**24 entries. Texts whose perplexity lies far outside the
-quartiles of their language are rejected.
+one per language. Every letter stands for itself, in any script; only ASCII case,
+digits, white space and rare ASCII marks are levelled. Texts are read as UTF-16
+units of 16 bits, so the code of four units fills one long, and a character
+beyond the basic plane, such as an emoji, counts as two. Spark counts
+the n-grams of all texts and computes their probabilities. As the texts that are
+judged are those that were counted, each of their n-grams has one. Tasks hold
+the most frequent n-grams; the others of a text are joined. Texts whose
+perplexity lies far outside the quartiles of their language are rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenspark import session as ss
 from sirenspark.llm import textblocks as tb
 
 ORDER = 4
-_BITS = 6
-#: N-grams of all models that a task holds at once; further languages are scored in passes of their own.
-MOST_NGRAMS = 1 << (_BITS * ORDER)
+_BITS = 16
+#: N-grams whose probabilities every task holds; those of less frequent ones are joined.
+MOST_NGRAMS = 1 << 22
+#: N-grams that a task counts before it passes them on.
+MOST_COUNTED = 1 << 21
 COMMON = ""
 #: Quartile distances below the lower and above the upper quartile at which a
 #: text is rejected. The upper one is the narrowest whole number that keeps 97 %
@@ -43,119 +47,91 @@ _MARK = np.zeros(256, dtype=bool)
 _MARK[list(SYMBOLS)] = True
 
 
-def _symbol_table() -> np.ndarray:
-    """Symbol of each ASCII character: letters by themselves, digits and white space as one each."""
-    table = np.full(128, 63, dtype=np.int32)
-    table[tb.WHITE[:128]] = 0
-    for i, c in enumerate("abcdefghijklmnopqrstuvwxyz"):
-        table[[ord(c), ord(c.upper())]] = i + 1
-    table[48:58] = 27
-    for i, c in enumerate(".,;:!?'\"-()/"):
-        table[ord(c)] = 28 + i
-    return table
+def _ascii_forms() -> np.ndarray:
+    """What each UTF-16 unit counts as: letters A-Z lower-cased, digits, white space and marks that prose rarely has as one each."""
+    form = np.arange(1 << _BITS, dtype=np.uint64)
+    form[:128] = ord("#")
+    form[:128][tb.WHITE[:128]] = 0x20
+    form[48:58] = ord("0")
+    for c in "abcdefghijklmnopqrstuvwxyz.,;:!?'\"-()/":
+        form[[ord(c), ord(c.upper())]] = ord(c)
+    return form
 
 
-_ASCII = _symbol_table()
-_OTHER = 40  # first of the 23 symbols that characters beyond ASCII share
+_FORMS = _ascii_forms()
 
 
 def ngram_codes(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
-    """A code for each character and the three before it, and each text's first character.
+    """A code for each UTF-16 unit and the three before it, and each text's first unit.
 
-    A text starts as if after white space.
+    A text starts as if after spaces.
     """
-    lead = (block.data & 0xC0) != 0x80
-    firsts = np.concatenate([[0], np.cumsum(lead, dtype=np.int64)])[block.offsets]
-    text = block.data.tobytes().decode("utf-8", "replace")
-    point = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32)
-    symbol = np.where(point < 128, _ASCII[np.minimum(point, 127)], _OTHER + (point % np.uint32(23)).astype(np.int32))
-    at = np.arange(len(symbol)) - np.repeat(firsts[:-1], np.diff(firsts))
-    code = symbol.copy()
+    texts = [block.data[a:b].tobytes().decode("utf-8", "replace").encode("utf-16-le") for a, b in pairwise(block.offsets.tolist())]
+    size = np.array([len(text) // 2 for text in texts], dtype=np.int64)
+    firsts = np.concatenate([[0], np.cumsum(size)])
+    unit = _FORMS[np.frombuffer(b"".join(texts), dtype="<u2")]
+    code = unit.copy()
     for back in range(1, ORDER):
-        earlier = np.zeros_like(symbol)
-        earlier[back:] = symbol[:-back] if back < len(symbol) else 0
-        earlier[at < back] = 0
-        code |= earlier << np.int32(_BITS * back)
-    return code, firsts
-
-
-@dataclass
-class Ngrams:
-    """Sorted codes with log probabilities, by order from the longest; and backoff weights of their contexts."""
-
-    codes: list[np.ndarray]
-    logp: list[np.ndarray]
-    contexts: list[np.ndarray]
-    backoff: list[np.ndarray]
-
-    def score(self, code: np.ndarray) -> np.ndarray:
-        """Natural log probability of each code's last character after the ones before it."""
-        out = np.zeros(len(code))
-        open_ = np.arange(len(code))
-        for k, known in enumerate(self.codes):
-            bits = _BITS * (ORDER - k)
-            own = code[open_] & np.int32((1 << bits) - 1)
-            place = np.minimum(np.searchsorted(known, own), len(known) - 1)
-            hit = known[place] == own
-            out[open_[hit]] += self.logp[k][place[hit]]
-            open_, own = open_[~hit], own[~hit]
-            if not len(open_):
-                return out
-            context = own >> np.int32(_BITS)
-            place = np.minimum(np.searchsorted(self.contexts[k], context), len(self.contexts[k]) - 1)
-            seen = self.contexts[k][place] == context
-            out[open_[seen]] += self.backoff[k][place[seen]]
-        out[open_] -= np.log(1 << _BITS)
-        return out
-
-
-def fit_kneser_ney(codes: np.ndarray, counts: np.ndarray) -> Ngrams:
-    """Modified Kneser-Ney estimates from the counts of full n-grams.
-
-    Shorter n-grams are counted by the number of characters seen before them.
-    Discounts for counts of 1, 2 and more follow from how many n-grams occur
-    one to four times; an order without such n-grams uses 0.5, 1 and 1.5.
+        earlier = np.full_like(unit, 0x20)
+        earlier[back:] = unit[:-back]
+        for i in range(back):
+            earlier[firsts[:-1][size > i] + i] = 0x20
+        code |= earlier << np.uint64(_BITS * back)
+    return code.view(np.int64), firsts
+
+
+def _last(units: int) -> Column:
+    """The code of an n-gram's last units."""
+    return F.col("code").bitwiseAND(F.lit((1 << (_BITS * units)) - 1))
+
+
+def fit_kneser_ney(counts: DataFrame) -> list[DataFrame]:
+    """Modified Kneser-Ney estimates from the counts of full n-grams (model, code, n), for each length from the shortest.
+
+    Each table has model, code, n, p (probability of the last unit after the ones
+    before it) and spare (what these leave to units not seen after them, shared
+    out by the next shorter n-grams). Shorter n-grams are counted by the number
+    of units seen before them. Discounts for counts of 1, 2 and more follow from
+    how many n-grams occur one to four times; a length without such n-grams uses
+    0.5, 1 and 1.5.
     """
-    levels = [(codes, counts)]
-    for k in range(1, ORDER):
-        mask = np.int32((1 << (_BITS * (ORDER - k))) - 1)
-        levels.append(np.unique(levels[-1][0] & mask, return_counts=True))
-    model = Ngrams([], [], [], [])
-    lower = None
-    for k in range(ORDER - 1, -1, -1):
-        own, n = levels[k]
-        order = np.argsort(own, kind="stable")
-        own, n = own[order], n[order].astype(np.float64)
-        seen = [float((n == i).sum()) for i in range(1, 5)]
-        cut = np.array([0.5, 1.0, 1.5])
-        if min(seen) > 0:
-            y = seen[0] / (seen[0] + 2 * seen[1])
-            cut = np.clip([i - (i + 1) * y * seen[i] / seen[i - 1] for i in (1, 2, 3)], 0.05, [0.95, 1.95, 2.95])
-        taken = cut[np.minimum(n, 3).astype(int) - 1]
-        context, place = np.unique(own >> np.int32(_BITS), return_inverse=True)
-        total = np.bincount(place, n)
-        weight = np.bincount(place, taken) / total
-        if lower is None:
-            base = np.full(len(own), 1.0 / (1 << _BITS))
+    levels = [counts]
+    for units in range(ORDER - 1, 0, -1):
+        levels.insert(0, ss.materialize(levels[0].groupBy("model", _last(units).alias("code")).agg(F.count("*").alias("n")), "shorter-ngrams"))
+    fitted = []
+    for units, grams in enumerate(levels):
+        seen = grams.groupBy("model").agg(F.count("*").alias("size"), *[F.count_if(F.col("n") == i).alias(f"n{i}") for i in range(1, 5)])
+        y = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
+        cuts = [F.when(F.least("n1", "n2", "n3", "n4") > 0, F.greatest(F.lit(0.05), F.least(
+            F.lit(i - 0.05), i - (i + 1) * y * F.try_divide(f"n{i + 1}", f"n{i}")))).otherwise(i / 2) for i in (1, 2, 3)]
+        after = Window.partitionBy("model", F.shiftrightunsigned("code", _BITS))  # at most 2**16 rows
+        grams = (grams.join(F.broadcast(seen.select("model", "size", F.array(*cuts).alias("cuts"))), "model")
+                 .withColumn("cut", F.col("cuts")[F.least("n", F.lit(3)).cast("int") - 1])
+                 .withColumn("total", F.sum("n").over(after)).withColumn("spare", F.sum("cut").over(after) / F.col("total")))
+        if fitted:
+            shorter = fitted[-1].select("model", F.col("code").alias("last"), F.col("p").alias("base"))
+            grams = grams.withColumn("last", _last(units)).join(shorter, ["model", "last"])
         else:
-            short = own & np.int32((1 << (_BITS * (ORDER - k - 1))) - 1)
-            base = lower[1][np.searchsorted(lower[0], short)]
-        p = (n - taken) / total[place] + weight[place] * base
-        lower = own, p
-        model.codes.insert(0, own.astype(np.int32))
-        model.logp.insert(0, np.log(p))
-        model.contexts.insert(0, context.astype(np.int32))
-        model.backoff.insert(0, np.log(weight))
-    return model
+            grams = grams.withColumn("base", 1 / F.col("size"))
+        fitted.append(grams.select("model", "code", "n", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("spare") * F.col("base")).alias("p"), "spare"))
+    return fitted
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
-    def merged(parts):
-        codes, place = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-        return codes, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+    def merge() -> int:
+        for lang, parts in found.items():
+            codes, place = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+            found[lang] = [(codes, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64))]
+        return sum(len(parts[0][0]) for parts in found.values())
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, [(codes, n)] in found.items():
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(n)], names=["model", "code", "n"])
+        found.clear()
 
+    held = 0
     for batch in batches:
         languages = np.array(batch.column(0).to_pylist(), dtype=object)
         for block in tb.blocks(batch.column(1)):
@@ -165,12 +141,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part = code[np.repeat(own == lang, np.diff(firsts))]
                 if len(part):
                     found.setdefault(lang, []).append(np.unique(part, return_counts=True))
-                    if len(found[lang]) > 16:
-                        found[lang] = [merged(found[lang])]
-    for lang, parts in found.items():
-        codes, n = merged(parts)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes, pa.int32()), pa.array(n)],
-                                         names=["model", "code", "n"])
+                    held += len(found[lang][-1][0])
+            if held > MOST_COUNTED:
+                held = merge()
+                if held > MOST_COUNTED // 2:
+                    yield from counted()
+                    held = 0
+    merge()
+    yield from counted()
 
 
 def _repeats(hashes: np.ndarray) -> int:
@@ -212,16 +190,13 @@ def block_counts(block: tb.Block) -> dict[str, np.ndarray]:
             "n_repeat_words": np.array(repeated, np.int64)}
 
 
-def _passes(ngrams: dict[str, int], most: int) -> list[list[str]]:
-    """Models in groups of at most ``most`` n-grams; a larger model is alone."""
-    passes, held = [[]], 0
-    for name, n in ngrams.items():
-        if passes[-1] and held + n > most:
-            passes.append([])
-            held = 0
-        passes[-1].append(name)
-        held += n
-    return passes
+def _by_model(ngrams: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Sorted codes of each model with their log probabilities."""
+    names = ngrams["model"].combine_chunks().dictionary_encode()
+    model, code, logp = names.indices.to_numpy(), ngrams["code"].to_numpy(), ngrams["logp"].to_numpy()
+    order = np.lexsort((code, model))
+    edges = np.searchsorted(model[order], np.arange(len(names.dictionary) + 1)).tolist()
+    return {name: (code[order[a:b]], logp[order[a:b]]) for name, (a, b) in zip(names.dictionary.to_pylist(), pairwise(edges), strict=True)}
 
 
 def _measure(shared):
@@ -231,17 +206,22 @@ def _measure(shared):
             for block in tb.blocks(batch.column(2)):
                 code, firsts = ngram_codes(block)
                 own = languages[block.first:block.first + block.n_rows]
-                logp = np.zeros(len(code))
-                for lang in set(own.tolist()):
+                logp, rare = np.zeros(len(code)), np.ones(len(code), dtype=bool)
+                for lang in set(own.tolist()) & shared.value.keys():
+                    known, value = shared.value[lang]
                     part = np.flatnonzero(np.repeat(own == lang, np.diff(firsts)))
-                    if len(part):
-                        logp[part] = shared.value[lang].score(code[part])
+                    place = np.minimum(np.searchsorted(known, code[part]), len(known) - 1)
+                    hit = known[place] == code[part]
+                    logp[part[hit]] = value[place[hit]]
+                    rare[part[hit]] = False
                 total = np.diff(np.concatenate([[0.0], np.cumsum(logp)])[firsts])
+                others = np.concatenate([[0], np.cumsum(rare)])[firsts]
                 found = block_counts(block)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, block.n_rows), pa.array(own, pa.string()),
-                     *[pa.array(x, pa.int64()) for x in found.values()], pa.array(-total / np.maximum(1, np.diff(firsts)))],
-                    names=["id", "model", *found, "log_perplexity"])
+                     *[pa.array(x, pa.int64()) for x in found.values()], pa.array(np.diff(firsts)), pa.array(total),
+                     pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(code[rare]))],
+                    names=["id", "model", *found, "n_units", "logp", "rare"])
     return run
 
 
@@ -260,25 +240,29 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     named = rows.withColumn("model", F.coalesce("lang", F.lit(COMMON)))
-    counts = ss.materialize(named.select("model", "text").mapInArrow(_count, "model string, code int, n bigint")
+    counts = ss.materialize(named.select("model", "text").mapInArrow(_count, "model string, code bigint, n bigint")
                             .groupBy("model", "code").agg(F.sum("n").alias("n")), "ngrams")
-    every = counts.groupBy("code").agg(F.sum("n").alias("n")).select(F.lit(COMMON).alias("model"), "code", "n")
-    ngrams = {r["model"]: 0 for r in named.select("model").distinct().collect()} | {COMMON: every.count()}
-    ngrams |= {r["model"]: r["n"] for r in counts.where(F.col("model") != COMMON).groupBy("model").agg(F.count("*").alias("n")).collect()}
+    if not counts.where(F.col("model") == COMMON).isEmpty():
+        every = counts.groupBy("code").agg(F.sum("n").alias("n")).select(F.lit(COMMON).alias("model"), "code", "n")
+        counts = ss.materialize(counts.where(F.col("model") != COMMON).union(every), "ngrams")
+    ngrams = ss.materialize(fit_kneser_ney(counts)[-1].select("model", "code", "n", F.log("p").alias("logp")), "ngram-probabilities")
+
+    digits = F.length(F.bin("n"))  # frequent n-grams are told by the binary digits of their counts
+    sizes = ngrams.groupBy(digits.alias("digits")).agg(F.count("*").alias("size")).orderBy(F.desc("digits")).collect()
+    fitting = [r["digits"] for r, held in zip(sizes, accumulate(r["size"] for r in sizes), strict=True) if held <= most_ngrams]
+    frequent = ngrams.where(digits >= min(fitting, default=65)).select("model", "code", "logp").toArrow()
+    shared = spark.sparkContext.broadcast(_by_model(frequent))
     id_type = rows.schema["id"].dataType.simpleString()
-    parts = []
-    for names in _passes(ngrams, most_ngrams):
-        models = {}
-        for lang in names:  # each has at most 2**24 codes
-            own = (every if lang == COMMON else counts.where(F.col("model") == lang)).select("code", "n").toArrow()
-            if own.num_rows:
-                models[lang] = fit_kneser_ney(own["code"].to_numpy(), own["n"].to_numpy())
-        shared = spark.sparkContext.broadcast(models)
-        parts.append(ss.materialize(named.where(F.col("model").isin(names)).select("id", "model", "text").mapInArrow(
-            _measure(shared), f"id {id_type}, model string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
-                              "n_repeat_words bigint, log_perplexity double"), "measured"))
-        shared.destroy()
-    measured = reduce(DataFrame.union, parts)
+    measured = ss.materialize(named.select("id", "model", "text").mapInArrow(
+        _measure(shared), f"id {id_type}, model string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+                          "n_repeat_words bigint, n_units bigint, logp double, rare array<bigint>")
+        .withColumn("row", F.monotonically_increasing_id()), "measured")
+    shared.destroy()
+    others = (measured.select("row", "model", F.explode("rare").alias("code")).join(ngrams.select("model", "code", "logp"), ["model", "code"])
+              .groupBy("row").agg(F.sum("logp").alias("rare_logp")))
+    total = F.col("logp") + F.coalesce("rare_logp", F.lit(0.0))
+    measured = ss.materialize(measured.drop("rare").join(others, "row", "left")
+                              .withColumn("log_perplexity", -total / F.greatest("n_units", F.lit(1))), "perplexities")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     q = F.percentile_approx("log_perplexity", [0.25, 0.75], 10_000)
     width = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.01))

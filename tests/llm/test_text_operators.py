@@ -325,11 +325,54 @@ def test_one_more_text_does_not_change_the_judge(spark, rng):
     assert all(more[i] == pytest.approx(p, rel=0.1) for i, p in fewer.items())
 
 
-def test_kneser_ney_probabilities_sum_to_one(rng):
-    codes = np.array([rng.randrange(5) << 18 | rng.randrange(5) << 12 | rng.randrange(5) << 6 | rng.randrange(5) for _ in range(900)], np.int32)
-    model = quality_rules.fit_kneser_ney(*np.unique(codes, return_counts=True))
-    for context in (0, codes[0] >> 6, (40 << 12) | 3):
-        assert np.exp(model.score((np.int32(context) << 6) | np.arange(64, dtype=np.int32))).sum() == pytest.approx(1, abs=1e-6)
+def test_kneser_ney_probabilities_sum_to_one(spark, rng):
+    codes = [rng.randrange(5) << 48 | rng.randrange(5) << 32 | rng.randrange(5) << 16 | rng.randrange(5) for _ in range(900)]
+    counts = spark.createDataFrame([("xx", code, n) for code, n in Counter(codes).items()], "model string, code bigint, n bigint")
+    levels = [level.collect() for level in quality_rules.fit_kneser_ney(counts)]
+    known = [{r.code: r.p for r in level} for level in levels]
+    spare = [{r.code >> 16: r.spare for r in level} for level in levels]
+
+    def probability(code, units=4):
+        own = code & ((1 << 16 * units) - 1)
+        return known[units - 1].get(own) or spare[units - 1].get(own >> 16, 1) * probability(code, units - 1)
+
+    for context in (0, codes[0] >> 16, (40 << 32) | 3):
+        assert sum(probability(context << 16 | unit) for unit in range(5)) == pytest.approx(1, abs=1e-6)
+
+
+def plain_perplexities(texts):
+    """Perplexity of each text under a modified Kneser-Ney model of all of them, by its definition."""
+    grams = [[tuple(("   " + t)[i:i + 4]) for i in range(len(t))] for t in texts]
+    counts = Counter(itertools.chain(*grams))
+    levels = [counts]
+    for _ in range(3):
+        levels.append(Counter(g[1:] for g in levels[-1]))
+    p = {(): 1 / len(levels[-1])}
+    for level in reversed(levels):
+        n = Counter(level.values())
+        cut = [0.5, 1.0, 1.5]
+        if all(n[i] for i in range(1, 5)):
+            y = n[1] / (n[1] + 2 * n[2])
+            cut = [min(max(i - (i + 1) * y * n[i + 1] / n[i], 0.05), i - 0.05) for i in (1, 2, 3)]
+        total, spare = Counter(), Counter()
+        for g, c in level.items():
+            total[g[:-1]] += c
+            spare[g[:-1]] += cut[min(c, 3) - 1]
+        p = {g: (c - cut[min(c, 3) - 1] + spare[g[:-1]] * p[g[1:] if len(g) > 1 else ()]) / total[g[:-1]] for g, c in level.items()}
+    return [math.exp(-sum(math.log(p[g]) for g in own) / len(own)) for own in grams]
+
+
+@pytest.mark.parametrize("most", [1 << 22, 100])
+def test_perplexity_tells_all_characters_apart(spark, rng, most):
+    scripts = {"ru": "абвгдежзийклмнопрстуфхцчшщъыьэюяАБ", "zh": "的一是不了人我在有他这中大来上国个到说们"}
+    texts = {lang: [prose(rng, 60, letters) for _ in range(12)] for lang, letters in scripts.items()}
+    rows = [(lang, text) for lang, own in texts.items() for text in own]
+    docs = spark.createDataFrame([(i, text, lang) for i, (lang, text) in enumerate([*rows, *((None, text) for _, text in rows[::5])])],
+                                 "doc_id bigint, text string, lang string")
+    got = {r.doc_id: r.perplexity for r in quality_rules.quality_rules(docs, most_ngrams=most).collect()}
+    everything = [text for _, text in rows] + [text for _, text in rows[::5]]
+    expected = plain_perplexities(texts["ru"]) + plain_perplexities(texts["zh"]) + plain_perplexities(everything)[len(rows):]
+    assert [got[i] for i in range(len(expected))] == pytest.approx(expected, rel=1e-9)
 
 
 def test_conversations_round_trip(spark):
