Score posts for all classes of a model at once

Symptom: cross_city_accuracy spent most of its time scoring; each term of a post was joined with one row per class and model, 75 million rows for 87,000 held-out posts.
Evidence: In a profile, two thirds of that stage's CPU went into joining and grouping these rows by the post's long key; the stage took 78 task seconds and up to 287 MB in a task.
Fix: The term table holds the values of 16 neighbouring classes in one row, so a term is joined and summed once for all of them. It is computed once per set of models. Scores, ties and the handling of empty, unlabelled and repeated posts stay as they were.
Effect: at 1 GB of input CPU 2507 -> 1252 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 405 -> 143 MB; at 6 GB of input CPU 18882 -> 8905 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.31 GB, longest task 60 -> 54 s, peak JVM execution memory of a task 575 -> 185 MB; with hot keys, at 1 GB of input CPU 2252 -> 1433 s, shuffle 0.18 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 405 -> 143 MB.

@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirenspark import session as ss
 from sirenspark.functions import features as ff
 from sirenspark.operators import features
 
@@ -34,17 +35,21 @@ SMOOTHING = 1.0
 
 CLASS_COLUMNS = ["city", "label", "class_index", "n_docs", "log_prior", "log_norm", "smoothing"]
 
-# The weights are broadcast into scoring joins only up to this many rows
-# (about 30 bytes each); a larger model is joined by a shuffle on
-# (city, bucket, class), which adaptive execution splits if one is hot.
-MAX_BROADCAST_WEIGHT_ROWS = 2_000_000
+# Terms are broadcast into scoring joins only up to this many values of 8
+# bytes; those of a larger model are joined by a shuffle on (city, bucket),
+# which adaptive execution splits if one is hot.
+MAX_BROADCAST_VALUES = 8_000_000
+
+# Classes whose values stand side by side in one row of the term table, so that
+# a post's term is joined and summed once for all of them.
+BLOCK_CLASSES = 16
 
 # The class table (cities x labels) is broadcast up to this many rows; labels
 # are free text, so dirty data could in principle make it large.
 MAX_BROADCAST_CLASS_ROWS = 200_000
 
 # Posts that one task scores, a post counting once for each model that judges
-# it. A task keeps sums for all classes of its posts, some 6 KB a post.
+# it. A task keeps sums for all classes of its posts, some 2 KB a post.
 TASK_POSTS = 50_000
 
 
@@ -55,17 +60,18 @@ class CityModels:
     classes: DataFrame
     idf: DataFrame
     weights: DataFrame
-    _weight_rows: int | None = None
     _class_rows: int | None = None
+    _terms: DataFrame | None = None
 
     def cities(self) -> DataFrame:
         return self.classes.select("city").distinct()
 
-    def weight_rows(self) -> int:
-        """Row count of the weights table (counted once)."""
-        if self._weight_rows is None:
-            self._weight_rows = self.weights.count()
-        return self._weight_rows
+    def terms(self) -> DataFrame:
+        """``term_scores`` (computed once), marked for broadcast if it is small."""
+        if self._terms is None:
+            terms = ss.materialize(term_scores(self), "term-scores")
+            self._terms = F.broadcast(terms) if terms.count() * BLOCK_CLASSES <= MAX_BROADCAST_VALUES else terms
+        return self._terms
 
     def class_rows(self) -> int:
         """Row count of the class table (counted once)."""
@@ -141,19 +147,32 @@ def log_theta(models: CityModels) -> DataFrame:
 
 
 def term_scores(models: CityModels) -> DataFrame:
-    """What one occurrence of a bucket adds to a post: (city, bucket, class_index, value).
+    """What one occurrence of a bucket adds to a post: city, bucket, block, idf and v0, v1, ...
 
-    A bucket has one row with a null class_index and its idf, and one row per
-    class that has a weight for it, with idf * ln(weight / smoothing + 1): how much
-    more the bucket speaks for the class than for one without a weight, which
-    needs no row."""
+    A row holds the values of ``BLOCK_CLASSES`` classes with neighbouring class_index:
+    idf * ln(weight / smoothing + 1), how much more the bucket speaks for the class
+    than for one without a weight, whose value is null. Block 0 of every bucket
+    also has its idf; other blocks have a row only if one of their classes has a weight."""
     idf = models.idf.where(F.col("idf") > 0).select("city", "bucket", "idf")
     classes = models.small_classes("city", "label", "class_index", "smoothing")
+    value = F.col("idf") * F.log1p(F.col("weight") / F.col("smoothing"))
     weighted = (models.weights.join(classes, ["city", "label"]).join(idf, ["city", "bucket"])
-                .select("city", "bucket", "class_index",
-                        (F.col("idf") * F.log1p(F.col("weight") / F.col("smoothing"))).alias("value")))
-    plain = idf.select("city", "bucket", F.lit(None).cast("int").alias("class_index"), F.col("idf").alias("value"))
-    return plain.unionByName(weighted)
+                .select("city", "bucket", _block(), F.lit(None).cast("double").alias("idf"),
+                        _place(), value.alias("value")))
+    plain = idf.select("city", "bucket", F.lit(0).alias("block"), "idf", F.lit(None).cast("int").alias("place"),
+                       F.lit(None).cast("double").alias("value"))
+    return plain.unionByName(weighted).groupBy("city", "bucket", "block").agg(
+        F.sum("idf").alias("idf"),
+        *[F.sum(F.when(F.col("place") == i, F.col("value"))).alias(f"v{i}") for i in range(BLOCK_CLASSES)])
+
+
+def _block() -> Column:
+    return F.floor(F.col("class_index") / BLOCK_CLASSES).cast("int").alias("block")
+
+
+def _place() -> Column:
+    """Where a class stands in its block."""
+    return (F.col("class_index") % BLOCK_CLASSES).alias("place")
 
 
 def deal(posts: DataFrame, key: list[str], n_posts: int | None = None) -> DataFrame:
@@ -177,12 +196,10 @@ def ranked_classes(posts: DataFrame, models: CityModels, key: list[str], carry:
     where only non-zero weights enter the last sum. Posts are read once and
     shuffled once, whole, by their key; they are copied for their judges and their
     terms are expanded and summed after that, in place, by tasks of bounded size
-    (see ``deal``). The term table is broadcast after a row-count check, else joined
+    (see ``deal``). A term meets one row for every ``BLOCK_CLASSES`` classes, not one
+    for each class. The term table is broadcast after a row-count check, else joined
     by a shuffle on (city, bucket).
     """
-    terms = term_scores(models)
-    if models.weight_rows() <= MAX_BROADCAST_WEIGHT_ROWS:
-        terms = F.broadcast(terms)
     post = [*key, *carry, "city"]
     own = F.array("city") if judges is None else judges
     if judges is not None:
@@ -190,21 +207,22 @@ def ranked_classes(posts: DataFrame, models: CityModels, key: list[str], carry:
     sums = (deal(posts.select(*key, *carry, "tf", own.alias("_judges")), key, n_posts)
             .select(*key, *carry, "tf", F.explode("_judges").alias("city"))
             .select(*post, F.inline_outer("tf"))
-            .join(terms, ["city", "bucket"], "left")
-            .groupBy(*post, "class_index").agg(F.sum(F.col("tf") * F.col("value")).alias("_sum")))
-    of_class = F.when(F.col("class_index").isNotNull(), F.struct("class_index", "_sum"))
+            .join(models.terms(), ["city", "bucket"], "left")
+            .groupBy(*post, F.coalesce("block", F.lit(0)).alias("block"))
+            .agg(F.sum(F.col("tf") * F.col("idf")).alias("_x"),
+                 F.array(*[F.sum(F.col("tf") * F.col(f"v{i}")) for i in range(BLOCK_CLASSES)]).alias("_sums")))
     per_post = sums.groupBy(*post).agg(
-        F.coalesce(F.sum(F.when(F.col("class_index").isNull(), F.col("_sum"))), F.lit(0.0)).alias("_x"),
-        F.map_from_entries(F.collect_list(of_class)).alias("_sums"))
+        F.coalesce(F.sum("_x"), F.lit(0.0)).alias("_x"),
+        F.map_from_entries(F.collect_list(F.struct("block", "_sums"))).alias("_sums"))
     # One row per city, holding its classes.
     classes = models.classes.groupBy("city").agg(
-        F.collect_list(F.struct("class_index", "label", "log_prior",
+        F.collect_list(F.struct("class_index", _block(), _place(), "label", "log_prior",
                                 (F.col("log_norm") - F.log("smoothing")).alias("log_norm"))).alias("_classes"))
     if models.class_rows() <= MAX_BROADCAST_CLASS_ROWS:
         classes = F.broadcast(classes)
     scores = F.transform("_classes", lambda c: F.struct(
         (c["log_prior"] - c["log_norm"] * F.col("_x")
-         + F.coalesce(F.try_element_at("_sums", c["class_index"]), F.lit(0.0))).alias("score"),
+         + F.coalesce(F.try_element_at("_sums", c["block"])[c["place"]], F.lit(0.0))).alias("score"),
         (-c["class_index"]).alias("order"), c["label"].alias("label")))
     return per_post.join(classes, "city").select(*post, F.sort_array(scores, asc=False).alias("ranked"))
 

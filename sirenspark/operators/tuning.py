@@ -19,6 +19,9 @@ FOLDS = 3
 SMOOTHINGS = (0.1, 1.0, 10.0)
 MIN_DOC_FREQS = (1, 5, 20)
 
+# The terms are broadcast only up to this many rows, one per bucket and class.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def _other_folds(df: DataFrame, folds: int) -> DataFrame:
     """Each row once per fold that it is not in, as ``held``: the fold whose model it belongs to."""
@@ -82,7 +85,7 @@ def cross_validate(posts: DataFrame, key: list[str], smoothings: tuple[float, ..
         "city", "held", "bucket", F.lit(None).cast("int").alias("class_index"),
         *[_used(m, F.col("idf")).alias(f"v{i}") for i, (_, m) in enumerate(settings)])
     terms = ss.materialize(terms.union(plain), "fold-terms")
-    if terms.count() <= nb.MAX_BROADCAST_WEIGHT_ROWS:
+    if terms.count() <= MAX_BROADCAST_ROWS:
         terms = F.broadcast(terms)
 
     post = [*key, "city", "label", "held"]

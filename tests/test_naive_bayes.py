@@ -51,6 +51,36 @@ def test_tiny_corpus_model_and_scores(spark):
         assert got[n].probability == pytest.approx(0.388889, abs=1e-6)
 
 
+def test_many_classes_share_a_row_of_terms_and_score_as_in_plain_python(spark):
+    # made-up posts: 40 labels that all use the same words, each in its own proportion
+    words = ["smoke", "road", "water"]
+    data = [("t.csv", 40 * n + i, "X", f"label{i:02}", [words[(i * n) % 3], words[n % 3]]) for i in range(40) for n in range(1 + i % 7)]
+    schema = "file_name string, line_no bigint, city string, label string, terms array<string>"
+    posts = ff.with_term_frequencies(spark.createDataFrame(data + [("t.csv", 999, "X", "label00", ["other"])], schema))
+    models = naive_bayes.fit(posts, KEY)
+    buckets = models.idf.count()
+    assert buckets == 3
+    assert naive_bayes.term_scores(models).count() <= 3 * buckets        # 40 classes fill three rows a bucket
+
+    # Posts without terms, with unknown ones, without a label or file name, and one that comes twice and counts as one.
+    asked = [("q.csv", 1, "X", None, ["smoke", "smoke", "road"]), ("q.csv", 2, "X", "a", []), ("q.csv", 3, "X", "a", ["unknown"]),
+             ("q.csv", 4, "X", "a", None), (None, 5, "X", "a", ["water"]), ("q.csv", 6, "X", "a", ["road"]), ("q.csv", 6, "X", "a", ["road"])]
+    queries = ff.with_term_frequencies(spark.createDataFrame(asked, schema))
+    idf = {r.bucket: r.idf for r in models.idf.collect()}
+    weights = {(r.label, r.bucket): r.weight for r in models.weights.collect()}
+    want = {}
+    tf = {(r.file_name, r.line_no): [(t.bucket, t.tf) for t in r.tf or []] for r in queries.collect()}
+    tf["q.csv", 6] *= 2
+    for key, counts in tf.items():
+        want[key] = {c.label: c.log_prior + sum(n * idf[b] * (math.log(weights.get((c.label, b), 0) + 1) - c.log_norm)
+                                                for b, n in counts if b in idf) for c in models.classes.collect()}
+    got = naive_bayes.ranked_classes(queries, models, KEY, carry=["label"]).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert {c.label: c.score for c in r.ranked} == pytest.approx(want[r.file_name, r.line_no], abs=1e-9)
+        assert [c.score for c in r.ranked] == sorted((c.score for c in r.ranked), reverse=True)
+
+
 def test_city_without_model_is_not_scored(spark):
     posts = tiny_posts(spark)
     models = naive_bayes.fit(posts, KEY)
