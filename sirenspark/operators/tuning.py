@@ -90,24 +90,30 @@ def cross_validate(posts: DataFrame, key: list[str], smoothings: tuple[float, ..
 
     post = [*key, "city", "label", "held"]
     every = [f"v{i}" for i in range(len(settings))]
-    sums = (nb.deal(posts.withColumnRenamed("fold", "held"), key).select(*post, F.inline_outer("tf"))
+    n_judged = posts.count() * len(settings)  # a task keeps sums of its posts for every setting
+    sums = (nb.deal(posts.withColumnRenamed("fold", "held"), key, n_judged).select(*post, F.inline_outer("tf"))
             .join(terms, ["city", "held", "bucket"], "left").groupBy(*post, "class_index")
             .agg(F.array(*[F.coalesce(F.sum(F.col("tf") * F.col(v)), F.lit(0.0)) for v in every]).alias("sums")))
     per_post = sums.groupBy(*post).agg(
         F.coalesce(F.first(F.when(F.col("class_index").isNull(), F.col("sums")), ignorenulls=True),
                    F.array(*[F.lit(0.0)] * len(settings))).alias("x"),
         F.map_from_entries(F.collect_list(F.when(F.col("class_index").isNotNull(), F.struct("class_index", "sums")))).alias("by_class"))
-    models = classes.groupBy("city", "held").agg(F.collect_list(F.struct("class_index", "label", "priors", "norms")).alias("classes"))
 
-    def best(i: int) -> Column:
-        return F.array_max(F.transform("classes", lambda c: F.struct(
-            (c["priors"][i] - c["norms"][i] * F.col("x")[i]
-             + F.coalesce(F.try_element_at("by_class", c["class_index"])[i], F.lit(0.0))).alias("score"),
-            (-c["class_index"]).alias("order"), c["label"].alias("label"))))["label"]
-
-    judged = per_post.join(models, ["city", "held"], "left")
-    counts = judged.groupBy("city").agg(F.count("*").alias("n_posts"), *[
-        F.count_if(F.col("label") == best(i)).alias(f"n{i}") for i in range(len(settings))])
+    # One row per post and class of its model. A post is right if its own class beats those before it and none after it beats that.
+    own = classes.select("city", "held", "label", F.col("class_index").alias("own"))
+    scored = (per_post.join(own, ["city", "held", "label"], "left")
+              .join(classes.drop("label"), ["city", "held"], "left").select(*post, "own", "class_index", *[
+                  (F.col("priors")[i] - F.col("norms")[i] * F.col("x")[i]
+                   + F.coalesce(F.try_element_at("by_class", "class_index")[i], F.lit(0.0))).alias(f"s{i}") for i in range(len(settings))]))
+
+    def best(i: int, where: Column) -> Column:
+        return F.max(F.when(where, F.col(f"s{i}")))
+
+    before, same, after = (F.col("class_index") < F.col("own"), F.col("class_index") == F.col("own"), F.col("class_index") > F.col("own"))
+    judged = scored.groupBy(*post).agg(*[
+        ((best(i, same) > F.coalesce(best(i, before), F.lit(float("-inf"))))
+         & (best(i, same) >= F.coalesce(best(i, after), F.lit(float("-inf"))))).alias(f"right{i}") for i in range(len(settings))])
+    counts = judged.groupBy("city").agg(F.count("*").alias("n_posts"), *[F.count_if(f"right{i}").alias(f"n{i}") for i in range(len(settings))])
     rows = counts.select("city", "n_posts", F.inline(F.array(*[
         F.struct(F.lit(float(s)).alias("smoothing"), F.lit(m).alias("min_doc_freq"), F.col(f"n{i}").alias("n_correct"))
         for i, (s, m) in enumerate(settings)])))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.ml.classification import NaiveBayes
@@ -50,6 +51,14 @@ def test_settings_equal_separate_fits(posts):
     assert got["C", 1.0, 1].n_posts == 2 and got["C", 1.0, 1].n_correct == 0
 
 
+def test_classes_are_compared_row_by_row_in_tasks_of_bounded_size(posts, monkeypatch):
+    monkeypatch.setattr(naive_bayes, "TASK_POSTS", 50)
+    plan = tuning.cross_validate(posts, KEY)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_max" not in plan
+    parts = -(-posts.count() * 9 // 50)     # a post counts once for each setting
+    assert re.search(rf"RepartitionByExpression \[file_name.*\], {parts}\b", plan)
+
+
 @pytest.mark.parametrize("smoothing", [0.1, 10.0])
 def test_smoothing_equals_spark_ml(posts, smoothing):
     models = naive_bayes.fit(posts, KEY, smoothing=smoothing)
