Read each batch of the incident watch once

Symptom: incident_rate_alarm parsed, filtered and cleaned every batch of statuses twice, once only to count its posts.
Evidence: Scoring counts posts that come without a number, and the count ran the whole batch again.
Fix: The parsed messages of a batch are kept while it is written (on disk if memory is short), counted there and then classified.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1423 -> 1306 s, shuffle 0.57 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.05 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 508 -> 178 MB; at 6 GB of input CPU 6527 -> 4703 s, shuffle 3.19 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 27.76 -> 24.30 GB, longest task 59 -> 66 s, peak JVM execution memory of a task 711 -> 258 MB; with hot keys, at 1 GB of input CPU 1560 -> 1178 s, shuffle 0.53 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 4.02 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 508 -> 178 MB.

@@ -23,13 +23,15 @@ _HOUR = 3_600_000_000
 POST_COLUMNS = ["city", "content", "received_at", "created_at", "status_id", "n"]
 
 
-def classified_posts(messages: DataFrame, models: CityModels) -> DataFrame:
-    """Producer messages (with received_at, created_at and status_id) labelled by their city's model; equal ones are counted."""
+def classified_posts(messages: DataFrame, models: CityModels, n_messages: int | None = None) -> DataFrame:
+    """Producer messages (with received_at, created_at and status_id) labelled by their city's model; equal ones are counted.
+
+    ``n_messages`` saves counting them."""
     sentence = records.sentence_of(F.col("value").cast("string"))
     rows = ix.with_doc_id(messages.withColumn("sentence", sentence).join(ix.model_cities(models), "city", "left_semi"))
     key = ["received_at", "created_at", "status_id", "doc_id"]
     rows = rows.groupBy("city", *key).agg(F.first("sentence").alias("sentence"), F.count("*").alias("n"))
-    return ix.classify(rows, models, key, carry=["n"]).withColumnRenamed("predicted", "content").select(*POST_COLUMNS)
+    return ix.classify(rows, models, key, carry=["n"], n_rows=n_messages).withColumnRenamed("predicted", "content").select(*POST_COLUMNS)
 
 
 def _apart(time: Column, before: Column) -> Column:

@@ -33,9 +33,15 @@ class IncidentBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
         passing = ingest.passing_deliveries(batch, self.capture_runs, self.city_topics, self.places)
-        posts = incidents.classified_posts(ingest.as_messages(passing.withColumn("number", F.lit(0)), keep=["created_at"]), self.models)
-        (posts.withColumns({"attempt": F.lit(attempt), "day": F.to_date("received_at")})
-         .write.mode("append").partitionBy("day").parquet(f"{self.output_dir}/posts"))
+        messages = ingest.as_messages(passing.withColumn("number", F.lit(0)), keep=["created_at"])
+        # Counted and classified, but read and parsed once.
+        messages = messages.select("city", "value", "received_at", "created_at", "status_id").persist()
+        try:
+            posts = incidents.classified_posts(messages, self.models, messages.count())
+            (posts.withColumns({"attempt": F.lit(attempt), "day": F.to_date("received_at")})
+             .write.mode("append").partitionBy("day").parquet(f"{self.output_dir}/posts"))
+        finally:
+            messages.unpersist()
         attempts.list_attempt(batch.sparkSession, self.output_dir, batch_id, attempt)
 
 

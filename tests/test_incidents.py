@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from sirenspark.operators import incidents, ingest
+from sirenspark.operators import incidents, ingest, naive_bayes
 from sirenspark.plans import training
 from sirenspark.sources import tables as tb
 from sirenspark.streaming import classify, preview, producer
@@ -97,3 +97,13 @@ def test_watching_the_feed_equals_one_batch(spark, sf_small, tmp_path):
     whole = incidents.classified_posts(messages, models)
     assert sorted(map(tuple, watch.read_episodes(spark, out).collect())) == sorted(map(tuple, incidents.episodes(whole).collect()))
     assert watch.read_posts(spark, out).agg({"n": "sum"}).first()[0] == messages.where("city is not null").count()
+
+
+def test_a_batch_is_not_parsed_again_to_count_its_posts(spark, sf_small, tmp_path, monkeypatch):
+    counts, deal = [], naive_bayes.deal
+    monkeypatch.setattr(naive_bayes, "deal", lambda posts, key, n_posts=None: counts.append(n_posts) or deal(posts, key, n_posts))
+    statuses, runs, topics, places = (tb.read_table(spark, sf_small, t) for t in (tb.STATUSES, tb.CAPTURE_RUNS, tb.CITY_TOPICS, tb.PLACES))
+    models = training.trained_models(spark, sf_small).models
+    watch.IncidentBatchWriter(models, runs, topics, places, str(tmp_path))(statuses, 0)
+    assert counts == [ingest.passing_deliveries(statuses, runs, topics, places).count()]
+    assert watch.read_posts(spark, str(tmp_path)).count() > 0
